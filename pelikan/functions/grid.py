@@ -33,6 +33,6 @@ def parent_cell(cell: Column, res: int) -> Column:
     parts = F.split(cell, "_")
     r = F.get(parts, 0).cast("int")
     shift = r - F.lit(res)
-    row = F.shiftright(F.get(parts, 1).cast("bigint"), shift)
-    col = F.shiftright(F.get(parts, 2).cast("bigint"), shift)
+    row = F.call_function("shiftright", F.get(parts, 1).cast("bigint"), shift)
+    col = F.call_function("shiftright", F.get(parts, 2).cast("bigint"), shift)
     return F.when(cell.isNotNull() & (shift >= 0), F.concat_ws("_", F.lit(str(res)), row, col))

@@ -815,3 +815,10 @@ def daily_revenue_by_region_job(spark: SparkSession, tables: str, run_date: str
 
 
 LEDGER_PARTITION_COLUMNS = LEDGER_PARTITIONS
+
+
+def revenue_share_by_source_job(spark: SparkSession, tables: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Share of the day's written ledger rows per source, as a quality report."""
+    from pelikan.operators.relational import share_by
+
+    return share_by(daily_revenue_ledger_job(spark, tables, run_date), "source").select("source", "rows", "pct")

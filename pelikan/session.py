@@ -62,3 +62,31 @@ def tables_dir(spark: SparkSession, inputs: str) -> str:
     tag = hashlib.sha1(norm.encode()).hexdigest()[:10]
     base = os.path.basename(norm.rstrip("/")) or "tables"
     return f"{root.rstrip('/')}/{base}-{tag}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes the ``pelikan`` package importable by Python workers (once per session).
+
+    Needed only when the package is not installed on the workers: it is
+    zipped into the shared folder and added with ``addPyFile``.
+    """
+    import pelikan
+
+    pkg_dir = os.path.dirname(os.path.abspath(pelikan.__file__))
+    if "site-packages" in pkg_dir or spark.conf.get("pelikan.shipped", "") == "1":
+        return
+    import zipfile
+
+    target = shared_dir(spark)
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="pelikan-pkg-")
+    archive = os.path.join(local, "pelikan-package.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("pelikan.shipped", "1")
