@@ -131,3 +131,49 @@ def change_flag(current: Column, previous: Column, null_is_change: bool = False)
     if null_is_change:
         return F.when(~current.eqNullSafe(previous), 1).otherwise(0)
     return F.when(differs, 1).otherwise(0)
+
+
+def run_numbers(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    value: Column,
+    name: str,
+) -> DataFrame:
+    """Adds ``name``: the number of the run of equal ``value`` each row belongs to, from 0.
+
+    A run starts wherever ``value`` differs from the previous row's (a NULL
+    comparison is no change; the first row of a key starts run 0).  Same
+    result as :func:`with_neighbours` followed by :func:`running_count`, in
+    one pass: each (key, bucket) reports its first and last value and its
+    inner changes, and one small per-key window over those summaries yields
+    each bucket's offset.
+    """
+    keys = list(keys)
+    d = df.withColumns({_B: bucket, "_rv": value})
+    ordcols = list(dict.fromkeys(list(order) + ["_rv"]))
+    w = Window.partitionBy(*keys, _B).orderBy(*ordcols)
+    changed = F.coalesce(F.col("_rv") != F.lag("_rv").over(w), F.lit(False)).cast("bigint")
+    d = d.withColumn("_chg", changed)
+    d = d.withColumn("_inside", F.sum("_chg").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    edge = F.struct(*[F.col(c).alias(f"_e{i}") for i, c in enumerate(ordcols)])
+    last = len(ordcols) - 1
+    summary = d.groupBy(*keys, _B).agg(
+        F.min(edge).getField(f"_e{last}").alias("_first_v"),
+        F.max(edge).getField(f"_e{last}").alias("_last_v"),
+        F.sum("_chg").alias("_inner"),
+    )
+    wb = Window.partitionBy(*keys).orderBy(_B)
+    summary = summary.withColumn(
+        "_edge_chg", F.coalesce(F.col("_first_v") != F.lag("_last_v").over(wb), F.lit(False)).cast("bigint")
+    )
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        *keys, _B,
+        (F.coalesce(F.sum(F.col("_inner") + F.col("_edge_chg")).over(before), F.lit(0)) + F.col("_edge_chg")).alias(
+            "_offset"
+        ),
+    )
+    d = d.join(summary, [*keys, _B], "left")
+    return d.withColumn(name, F.col("_offset") + F.col("_inside")).drop(_B, "_rv", "_chg", "_inside", "_offset")

@@ -24,6 +24,7 @@ from pelikan.functions.calendar import hour_band, is_weekday, month_label, month
 from pelikan.functions.geo import centroid_lat_lon, haversine_km, speed_kmh, unit_vector
 from pelikan.functions.grid import cell_of, parent_cell
 from pelikan.operators.relational import broadcast_if_small, share_by
+from pelikan.operators.lineage import cut_lineage
 from pelikan.operators.sequences import run_bounds, running_count, with_neighbours
 from pelikan.plans import dates
 from pelikan.sources.tables import read_table
@@ -405,7 +406,7 @@ def visitor_points(
     p = p.withColumn("_start", F.coalesce(seg_start, F.lit(False)) | F.coalesce(cell_change, F.lit(False)))
     p = running_count(p, keys, order, day, F.col("_start"), "_stay")
     p = run_bounds(p, ["msisdn", "_stay"], "datetime", "datetime", "start_datetime", "end_datetime")
-    return p.drop("prev_datetime", "prev_latitude", "prev_longitude", "prev_h3_10", "prev__fast", "_gap", "_fast", "_start")
+    return cut_lineage(p).drop("prev_datetime", "prev_latitude", "prev_longitude", "prev_h3_10", "prev__fast", "_gap", "_fast", "_start")
 
 
 def visitor_stays(

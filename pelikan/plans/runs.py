@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelikan.functions.calendar import month_label_of
+from pelikan.operators.lineage import cut_lineage
 from pelikan.plans import dates, mobility as M, tourism as TR
 from pelikan.session import tables_dir
 from pelikan.sources.tables import read_table
@@ -158,7 +159,7 @@ def anchored_stays(
         M.visitor_stays(_t(spark, tables, "pings"), start, end, operator),
         cell_map,
     )
-    return M.attach_anchors(stays, ue, cell_map, home_country)
+    return cut_lineage(M.attach_anchors(stays, ue, cell_map, home_country))
 
 
 def attach_anchors_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -219,7 +220,8 @@ def area_visits_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, tables: str) -> DataFrame:
-    return TR.merge_visits(TR.area_visits(TR.poi_visits(mobility_trips_job(spark, tables))))
+    poi = cut_lineage(TR.poi_visits(mobility_trips_job(spark, tables)))
+    return cut_lineage(TR.merge_visits(TR.area_visits(poi)))
 
 
 def merge_visits_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pelikan.functions.calendar import month_label, month_label_of, seconds_between
 from pelikan.functions.grid import parent_cell
 from pelikan.operators.relational import broadcast_if_small
-from pelikan.operators.sequences import run_bounds, running_count, with_neighbours
+from pelikan.operators.lineage import cut_lineage
+from pelikan.operators.sequences import run_bounds, run_numbers
 
 TARGET_PROVINCE = "31"
 MAX_TRIP_DAYS = 365
@@ -71,10 +72,7 @@ def _day() -> Column:
 
 def _runs(df: DataFrame, value: Column, name: str) -> DataFrame:
     """Numbers runs of equal ``value`` within each trip from 0 (the first row is never a change)."""
-    d = df.withColumn("_v", value)
-    d = with_neighbours(d, _TRIP, _ORDER, _day(), prev=["_v"])
-    d = running_count(d, _TRIP, _ORDER, _day(), F.coalesce(F.col("_v") != F.col("prev__v"), F.lit(False)), name)
-    return d.drop("_v", "prev__v")
+    return run_numbers(df, _TRIP, _ORDER, _day(), value, name)
 
 
 def poi_visits(trips: DataFrame) -> DataFrame:
@@ -260,9 +258,9 @@ def zone_overnight_visitors(zones: DataFrame) -> DataFrame:
 
 def tourism_stages(trips: DataFrame) -> DataFrame:
     """Trips through to :func:`circular_trips` (carrying coordinates for ordering)."""
-    poi = poi_visits(trips)
-    merged = merge_visits(area_visits(poi))
-    return circular_trips(main_destinations(classify_destinations(destination_trips(merged))))
+    poi = cut_lineage(poi_visits(trips))
+    merged = cut_lineage(merge_visits(area_visits(poi)))
+    return cut_lineage(circular_trips(main_destinations(classify_destinations(destination_trips(merged)))))
 
 
 def tourism_facts(circular: DataFrame, cell_map: DataFrame, execute_month: str) -> DataFrame:
