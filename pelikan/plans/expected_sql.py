@@ -13,17 +13,12 @@ _HERE = Path(__file__).parent
 # query name -> SQL file in this folder
 SQL_FILES = {
     "revenue_charging": "prepaid_charging_revenue.sql",
-    "revenue_data_usage": "prepaid_data_quota_revenue.sql",
-    "revenue_pay_per_use": "pay_per_use_revenue.sql",
-    "subscriber_location": "subscriber_charging_location.sql",
-    "decode_transactions": "decoded_order_keys.sql",
+    "geocode_pings": "pings_on_grid.sql",
     "classify_allowance": "allowance_classes.sql",
     "subscriber_shard": "pings_per_shard.sql",
     "recent_partitions": "latest_arrival_dates.sql",
     "inbound_visitors_by_country": "inbound_roamers_by_country.sql",
     "venue_footprints": "poi_area_footprints.sql",
-    "route_campaigns": "campaign_audiences.sql",
-    "stamp_events": "stamped_survey_and_note_events.sql",
 }
 
 
