@@ -721,6 +721,16 @@ def revenue_breakage_job(spark: SparkSession, tables: str, run_date: str = DEFAU
     )
 
 
+def revenue_non_usage_job(spark: SparkSession, tables: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Non-usage bundle revenue of E from the written non-usage stage.
+
+    The tables carry no price-plan snapshot and no order-offer feeds, so the
+    price plan stays NULL; callers with those feeds use :func:`revenue_non_usage`
+    with :func:`order_offers` directly.
+    """
+    return revenue_non_usage(stage_non_usage_job(spark, tables, run_date), None, None, run_date)
+
+
 def _write_slice(df: DataFrame, path: str, run_date: str, source: str) -> None:
     static = {"load_date": run_date, "event_date": dates.event_date(run_date), "source": source}
     replace_partition(df.where(F.col("source") == source), path, static)
