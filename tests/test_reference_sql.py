@@ -13,6 +13,9 @@ from compare import assert_same_rows
 
 JOBS = {
     "revenue_charging": revenue.revenue_charging_job,
+    "revenue_data_usage": revenue.revenue_data_usage_job,
+    "subscriber_location": revenue.subscriber_location_job,
+    "decode_transactions": revenue.decode_transactions_job,
     "geocode_pings": mobility.geocode_pings_job,
     "classify_allowance": revenue.classify_allowance_job,
     "subscriber_shard": mobility.subscriber_shard_job,
@@ -27,8 +30,10 @@ def test_every_sql_has_a_job():
     assert set(reference_sql()) == set(JOBS)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, data_dir, folder, name):
     tables = os.path.join(data_dir, folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
     assert_same_rows(JOBS[name](spark, tables), tables, reference_sql()[name])
