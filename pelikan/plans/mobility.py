@@ -74,6 +74,17 @@ def _day(ts: str) -> Column:
     return F.to_date(F.col(ts))
 
 
+def _ping_bucket(ts: str) -> Column:
+    """Bucket of ping-level ordered scans: the clock hour of the fix.
+
+    Pings are the largest table and one subscriber may hold a tenth of it, so
+    even one day of that subscriber is too much for one task; an hour keeps
+    each (subscriber, bucket) partition small while the per-bucket summaries
+    stay a few thousand rows per subscriber and month.
+    """
+    return F.date_trunc("hour", F.col(ts))
+
+
 def cell_districts(cell_map: DataFrame) -> DataFrame:
     """(h3_10, kab, kec) rows of the cell map, broadcast when the map is small enough."""
     return broadcast_if_small(cell_map.select("h3_10", "kab", "kec"))
@@ -116,7 +127,7 @@ def stationary_pings(geocoded: DataFrame, max_kmh: float = STATIONARY_KMH) -> Da
     g = g.dropDuplicates(["_run", "msisdn", "datetime", "latitude", "longitude"])
     g = g.where(is_weekday(F.col("datetime")))
     g = with_neighbours(
-        g, ["_run", "msisdn"], ["datetime", "latitude", "longitude"], _day("datetime"),
+        g, ["_run", "msisdn"], ["datetime", "latitude", "longitude"], _ping_bucket("datetime"),
         prev=["datetime", "latitude", "longitude"],
     )
     dist = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
@@ -395,7 +406,7 @@ def visitor_points(
     )
     p = p.dropDuplicates(["msisdn", "datetime", "latitude", "longitude"])
     p = _with_cells(p)
-    keys, order, day = ["msisdn"], ["datetime", "latitude", "longitude"], _day("datetime")
+    keys, order, day = ["msisdn"], ["datetime", "latitude", "longitude"], _ping_bucket("datetime")
     p = with_neighbours(p, keys, order, day, prev=["datetime", "latitude", "longitude", "h3_10"])
     gap = seconds_between(F.col("prev_datetime"), F.col("datetime"))
     dist = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))

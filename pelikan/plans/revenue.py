@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -745,14 +746,13 @@ def write_daily_ledger(spark: SparkSession, tables: str, run_date: str, path: st
     cleared, so the table holds one copy of each slice.
     """
     e = dates.event_date(run_date)
-    usage_jobs = {
-        "CHG": revenue_charging_job(spark, tables, run_date),
-        "UPCC-SEIZED": revenue_data_usage_job(spark, tables, run_date),
-        "UPCC_USAGE": revenue_data_usage_job(spark, tables, run_date),
-        "PAYU": revenue_pay_per_use_job(spark, tables, run_date),
-    }
-    for source, df in usage_jobs.items():
-        _write_slice(df, path, run_date, source)
+    _write_slice(revenue_charging_job(spark, tables, run_date), path, run_date, "CHG")
+    # both data-quota slices come from one aggregation of the largest revenue feed: keep it for the second write
+    quota = revenue_data_usage_job(spark, tables, run_date).persist(StorageLevel.MEMORY_AND_DISK)
+    for source in ("UPCC-SEIZED", "UPCC_USAGE"):
+        _write_slice(quota, path, run_date, source)
+    quota.unpersist()
+    _write_slice(revenue_pay_per_use_job(spark, tables, run_date), path, run_date, "PAYU")
 
     written = read_back(spark, path, LEDGER_SCHEMA).where(
         (F.col("load_date") == run_date) & (F.col("event_date") == e)
