@@ -17,7 +17,14 @@ from pelikan.operators.lineage import cut_lineage
 from pelikan.plans import dates, mobility as M, tourism as TR
 from pelikan.session import tables_dir
 from pelikan.sources.tables import read_table
-from pelikan.sources.writers import finished_units, mark_finished, read_back, replace_partition
+from pelikan.sources.writers import (
+    clear_partition,
+    finished_units,
+    mark_finished,
+    overwrite_partitions,
+    read_back,
+    replace_partition,
+)
 from pelikan.types import schema_of
 
 MONTHLY_SCHEMA = schema_of(
@@ -72,14 +79,26 @@ def write_monthly_anchors(spark: SparkSession, tables: str, months: list[str] |
     done = finished_units(spark, path)
     todo = [m for m in wanted if f"month={m}" not in done]
     if todo:
-        anchors = M.monthly_anchors(pings, cell_map, todo).checkpoint(eager=True)
-        for m in todo:
-            label = month_label_of(m)
-            replace_partition(anchors.where(F.col("month") == label), path, {"month": label})
-            mark_finished(spark, path, f"month={m}")
+        anchors = cut_lineage(M.monthly_anchors(pings, cell_map, todo))
+        _replace_months(spark, anchors, path, "month", todo, MONTHLY_SCHEMA)
     return path
 
 
+def _replace_months(spark: SparkSession, df: DataFrame, path: str, col: str, months: list[str], schema) -> None:
+    """Replaces the partitions of ``months`` in one write, then marks each month finished.
+
+    Months with rows are replaced by a dynamic partition overwrite; months
+    left without rows are cleared, so no earlier content survives a rerun.
+    """
+    labels = {m: month_label_of(m) for m in months}
+    overwrite_partitions(df.where(F.col(col).isin(list(labels.values()))), path, [col])
+    present = {r[0] for r in df.select(col).distinct().collect()}
+    for m, label in labels.items():
+        if label not in present:
+            clear_partition(spark, path, {col: label}, schema)
+        mark_finished(spark, path, f"{col}={m}")
+
+
 def read_monthly_anchors(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
     df = read_back(spark, path, MONTHLY_SCHEMA)
     if months is not None:
@@ -122,11 +141,8 @@ def write_rolling_ue(spark: SparkSession, tables: str, first: str = "2024-01", l
     done = finished_units(spark, path)
     todo = [m for m in dates.months(first, last) if f"event_month={m}" not in done]
     if todo:
-        ue = M.rolling_usual_environment(read_monthly_anchors(spark, anchors_path), todo).checkpoint(eager=True)
-        for m in todo:
-            label = month_label_of(m)
-            replace_partition(ue.where(F.col("event_month") == label), path, {"event_month": label})
-            mark_finished(spark, path, f"event_month={m}")
+        ue = cut_lineage(M.rolling_usual_environment(read_monthly_anchors(spark, anchors_path), todo))
+        _replace_months(spark, ue, path, "event_month", todo, UE_SCHEMA)
     return path
 
 
