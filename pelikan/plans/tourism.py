@@ -6,7 +6,9 @@ merged visits, destination trips, destination classes, main destinations,
 circular trips, visit days, overnight cells and zones, and the monthly fact
 table.  Ordered steps run per (subscriber, trip) through the bucketed scans of
 :mod:`pelikan.operators.sequences`; group maxima are grouped aggregations
-joined back, never whole-group windows.
+joined back, never whole-group windows.  Each run-numbering step ends with a
+lineage cut, since every step repeats its input's plan a few times and
+stacked steps would otherwise grow the plan geometrically.
 """
 
 from __future__ import annotations
@@ -95,7 +97,7 @@ def poi_visits(trips: DataFrame) -> DataFrame:
         "flag_visit_poi",
         F.when((F.col("flag_env") != 1) & (F.col("interval_visit_seconds_poi") >= VISIT_SECONDS), 1).otherwise(0),
     )
-    return d.select(*POI_VISIT_COLUMNS, *_CARRY)
+    return cut_lineage(d.select(*POI_VISIT_COLUMNS, *_CARRY))
 
 
 def _area_runs(df: DataFrame) -> DataFrame:
@@ -124,13 +126,13 @@ def area_visits(poi: DataFrame) -> DataFrame:
             1,
         ).otherwise(0),
     )
-    return d.where(F.col("flag_visit") == 1).select(*AREA_VISIT_COLUMNS, *_CARRY)
+    return cut_lineage(d.where(F.col("flag_visit") == 1).select(*AREA_VISIT_COLUMNS, *_CARRY))
 
 
 def merge_visits(visits: DataFrame) -> DataFrame:
     """Renumbers visits over the kept rows only, so A → short transit → A becomes one visit."""
     d = _area_runs(visits.drop("interval_visit_seconds", "interval_visit_day"))
-    return d.select(*AREA_VISIT_COLUMNS, *_CARRY)
+    return cut_lineage(d.select(*AREA_VISIT_COLUMNS, *_CARRY))
 
 
 def destination_trips(visits: DataFrame, province: str = TARGET_PROVINCE, max_days: int = MAX_TRIP_DAYS) -> DataFrame:
@@ -258,8 +260,7 @@ def zone_overnight_visitors(zones: DataFrame) -> DataFrame:
 
 def tourism_stages(trips: DataFrame) -> DataFrame:
     """Trips through to :func:`circular_trips` (carrying coordinates for ordering)."""
-    poi = cut_lineage(poi_visits(trips))
-    merged = cut_lineage(merge_visits(area_visits(poi)))
+    merged = merge_visits(area_visits(poi_visits(trips)))
     return cut_lineage(circular_trips(main_destinations(classify_destinations(destination_trips(merged)))))
 
 
