@@ -405,7 +405,8 @@ def visitor_points(
         round_coordinate(parse_coordinate(F.col("longitude"))).alias("longitude"),
     )
     p = p.dropDuplicates(["msisdn", "datetime", "latitude", "longitude"])
-    p = _with_cells(p)
+    # the ordered steps below read their input many times: read the ping table once
+    p = cut_lineage(_with_cells(p))
     keys, order, day = ["msisdn"], ["datetime", "latitude", "longitude"], _ping_bucket("datetime")
     p = with_neighbours(p, keys, order, day, prev=["datetime", "latitude", "longitude", "h3_10"])
     gap = seconds_between(F.col("prev_datetime"), F.col("datetime"))

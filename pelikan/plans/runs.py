@@ -193,7 +193,8 @@ def write_trips(
     path = _path(spark, tables, "mobility_trips")
     unit = f"execute_month={dates.month(end)}/start={start}"
     if force or unit not in finished_units(spark, path):
-        trips = M.mobility_trips(M.drop_teleports(anchored_stays(spark, tables, start, end)), end)
+        kept = cut_lineage(M.drop_teleports(anchored_stays(spark, tables, start, end)))
+        trips = M.mobility_trips(kept, end)
         replace_partition(trips, path, {"execute_month": dates.month(end)})
         mark_finished(spark, path, unit)
     return path
