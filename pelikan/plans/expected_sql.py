@@ -16,6 +16,7 @@ SQL_FILES = {
     "revenue_data_usage": "prepaid_data_quota_revenue.sql",
     "subscriber_location": "subscriber_charging_location.sql",
     "decode_transactions": "decoded_order_keys.sql",
+    "stage_breakage": "expected_breakage_stage.sql",
     "geocode_pings": "pings_on_grid.sql",
     "classify_allowance": "allowance_classes.sql",
     "subscriber_shard": "pings_per_shard.sql",
