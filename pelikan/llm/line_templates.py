@@ -5,9 +5,10 @@ tokens.  Tokens with digits are variable fields from the start; in a leaf that
 many texts reach, every token that few of its lines share becomes a variable
 field too, and lines that agree in the rest have one template.
 
-A template is boilerplate if several texts hold it between different
-neighbours.  Copies of a document also share their lines, but with the same
-neighbours, so they are left whole for duplicate removal.  One text keeps each
+A template is boilerplate if several texts hold it beside different content.
+Copies of a document also share their lines, but the rest of the text too, so
+they are left whole for duplicate removal.  What tells contents apart is the
+leaf of a text's longest other line, which small edits seldom move.  One text keeps each
 template.  Everything runs as built-in DataFrame functions.
 """
 
@@ -23,8 +24,8 @@ from pelikan.sources.tables import read_table
 DEPTH = 3
 #: Shorter lines are never boilerplate.
 MIN_TOKENS = 3
-#: Texts that must hold a template, and the share of them that must differ in what surrounds it.
-MIN_TEXTS, MIN_SURROUNDINGS = 3, 0.5
+#: Texts that must hold a template, and the share of them that must differ in the rest.
+MIN_TEXTS, MIN_CONTENTS = 3, 0.5
 #: Tokens that must be constant in a template with variable words: so many, and this share.
 MIN_CONSTANT, CONSTANT_SHARE = 5, 0.7
 
@@ -36,7 +37,7 @@ def _tokens(line: Column) -> Column:
 
 
 def _tree_lines(texts: DataFrame) -> DataFrame:
-    """Every line's place, template key, leaf, tokens and surroundings (the leaves before and after it)."""
+    """Every line's place, template key, leaf, tokens, and the leaf of the longest other line."""
     tokens = texts.select("doc", F.transform(F.split("text", "\n"), _tokens).alias("tokens"))
     keyed = tokens.select(
         "doc",
@@ -44,21 +45,24 @@ def _tree_lines(texts: DataFrame) -> DataFrame:
         F.transform("tokens", lambda t: F.xxhash64(F.size(t), F.slice(t, 1, DEPTH))).alias("leaves"),
         F.transform("tokens", lambda t: F.size(t)).alias("sizes"),
     )
+    both = F.transform(F.arrays_zip("sizes", "leaves"), lambda x: F.struct(x["sizes"].alias("size"), x["leaves"].alias("leaf")))
+    keyed = keyed.withColumn("longest", F.slice(F.sort_array(both, asc=False), 1, 2))
+    first, second = (F.get("longest", F.lit(i))["leaf"] for i in (0, 1))
     line = lambda k, i: F.struct(
         i.alias("at"), k.alias("key"), F.get("leaves", i).alias("leaf"), F.get("sizes", i).alias("tokens"),
-        F.xxhash64(F.get("leaves", i - 1), F.get("leaves", i + 1)).alias("around"),
+        F.coalesce(F.when(F.get("leaves", i) == first, second).otherwise(first), F.lit(0)).alias("beside"),
     )
     return keyed.select("doc", F.inline(F.transform("keys", line))).where(F.col("tokens") >= MIN_TOKENS)
 
 
 def _recurring(lines: DataFrame, key: str) -> DataFrame:
-    """Keys that several texts hold in different surroundings, each with the text that keeps it."""
-    held = lines.groupBy(key, "doc").agg(F.min("around").alias("around"))
-    places = held.groupBy(key, "around").agg(F.count(F.lit(1)).alias("texts"), F.min("doc").alias("keeper"))
+    """Keys that several texts of different content hold, each with the text that keeps it."""
+    held = lines.groupBy(key, "doc").agg(F.min("beside").alias("beside"))
+    places = held.groupBy(key, "beside").agg(F.count(F.lit(1)).alias("texts"), F.min("doc").alias("keeper"))
     return (
         places.groupBy(key)
         .agg(F.sum("texts").alias("texts"), F.count(F.lit(1)).alias("places"), F.min("keeper").alias("keeper"))
-        .where((F.col("texts") >= MIN_TEXTS) & (F.col("places") >= F.col("texts") * MIN_SURROUNDINGS))
+        .where((F.col("texts") >= MIN_TEXTS) & (F.col("places") >= F.col("texts") * MIN_CONTENTS))
         .select(key, "keeper")
     )
 
@@ -66,7 +70,7 @@ def _recurring(lines: DataFrame, key: str) -> DataFrame:
 def _generalised(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of busy leaves with a template whose variable fields are words that few lines of the leaf share."""
     busy = _recurring(lines, "leaf").select("leaf")
-    places = lines.join(busy, "leaf").groupBy("doc").agg(F.collect_set(F.struct("at", "leaf", "around")).alias("places"))
+    places = lines.join(busy, "leaf").groupBy("doc").agg(F.collect_set(F.struct("at", "leaf", "beside")).alias("places"))
     token_rows = (
         texts.join(places, "doc")
         .select("doc", F.split("text", "\n").alias("lines"), F.explode("places").alias("p"))
@@ -77,13 +81,13 @@ def _generalised(texts: DataFrame, lines: DataFrame) -> DataFrame:
     constant = F.col("lines").isNotNull()
     return (
         token_rows.join(shared, ["leaf", "i", "token"], "left")
-        .groupBy("doc", "at", "leaf", "around")
+        .groupBy("doc", "at", "leaf", "beside")
         .agg(
             F.sum(F.when(constant, F.shiftright(F.xxhash64("i", "token"), 12))).alias("words"),
             F.count("lines").alias("constants"), F.count(F.lit(1)).alias("tokens"),
         )
         .where((F.col("constants") >= MIN_CONSTANT) & (F.col("constants") >= F.col("tokens") * CONSTANT_SHARE))
-        .select("doc", "at", "around", F.xxhash64("leaf", "words").alias("key"))
+        .select("doc", "at", "beside", F.xxhash64("leaf", "words").alias("key"))
     )
 
 

@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +26,12 @@ SAMPLE = 3000
 SLOTS = 4096
 LABELLERS = ("symbols", "capitals", "repeated_words", "repeated_lines", "word_length", "separators")
 
-#: Insults; a text that holds as many is toxic.
+#: Insults that are known without labels; a text that holds as many is toxic.
 INSULTS = "clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
 MIN_INSULTS = 1
+#: Labelled documents that further insults are learned from, about; a word is one if it stands in as
+#: many toxic texts, and hardly in others.  No more than the most frequent are taken.
+LABELLED, MIN_TOXIC, TOXIC_SHARE, LEXICON = 20_000, 4, 0.97, 2000
 
 _SYMBOL = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) not in ".,;:'\"-()?" for b in range(256)])
 _UPPER = np.array([65 <= b <= 90 for b in range(256)])
@@ -85,8 +90,8 @@ class _Texts:
         pair = (self.data.astype(np.uint32) << np.uint32(8)) | following
         return (pair * np.uint32(2654435761) >> np.uint32(16)) % np.uint32(SLOTS - 10), SLOTS - 10 + np.minimum(self.repeated_words * 10, 9).astype(int)
 
-    def insults(self) -> np.ndarray:
-        data, offsets = text_bytes(pa.array(INSULTS))
+    def insults(self, lexicon: Sequence[str]) -> np.ndarray:
+        data, offsets = text_bytes(pa.array(lexicon, pa.string()))
         return np.bincount(self.words.text_of, weights=np.isin(self.words.key, span_hash(prefix_hash(data), offsets[:-1], offsets[1:])), minlength=len(self.size)).astype(int)
 
 
@@ -133,7 +138,19 @@ def _feature_rows(chunk: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(code), pa.array([r.tobytes() for r in x.astype(np.float32)])], ["votes", "features"])
 
 
-def score_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> DataFrame:
+def learned_insults(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> list[str]:
+    """Words that set toxic texts apart, from a bounded sample of labelled documents."""
+    given = labels.where(F.col(toxic).isNotNull()).select(doc_id, (F.col(toxic) == 1).cast("int").alias("_toxic"))
+    part = min(1.0, LABELLED / max(given.count(), 1))
+    chosen = given.where(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < int(part * 1_000_000) + 1)
+    lowered = F.translate(F.col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = docs.select(doc_id, text).join(chosen, doc_id).select("_toxic", F.explode(F.array_distinct(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))).alias("word"))
+    found = words.where("word <> ''").groupBy("word").agg(F.sum("_toxic").alias("toxic"), F.count(F.lit(1)).alias("all"))
+    telling = found.where((F.col("toxic") >= MIN_TOXIC) & (F.col("toxic") >= F.col("all") * TOXIC_SHARE))
+    return [r["word"] for r in telling.sort(F.desc("toxic"), "word").limit(LEXICON).collect()]
+
+
+def score_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = SAMPLE, insults: Sequence[str] = INSULTS) -> DataFrame:
     """``doc_id, quality`` (0 to 1), ``insults`` (their number), ``toxic`` and ``keep`` for every row.
 
     ``keep`` holds for texts of quality 0.5 or more that are not toxic.  Null
@@ -158,7 +175,7 @@ def score_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
         pair, share = part.slots()
         value = _sums(weights[pair], part.offsets) / part.size * 100 + weights[share] + weights[-1]
         quality = np.where(np.diff(part.offsets) > 0, 1 / (1 + np.exp(-np.clip(value, -50, 50))), 0.0)
-        return pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(quality), pa.array(part.insults())], ["doc_id", "quality", "insults"])
+        return pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(quality), pa.array(part.insults(insults))], ["doc_id", "quality", "insults"])
 
     toxic = F.col("insults") >= MIN_INSULTS
     return texts.mapInArrow(map_chunks("text", score), "doc_id long, quality double, insults long").withColumns({"toxic": toxic, "keep": (F.col("quality") >= 0.5) & ~toxic})
@@ -166,4 +183,5 @@ def score_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
 
 def document_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document."""
-    return score_quality(read_table(spark, tables_dir, "documents"))
+    docs = read_table(spark, tables_dir, "documents")
+    return score_quality(docs, insults=[*INSULTS, *learned_insults(docs, read_table(spark, tables_dir, "labels"))])
