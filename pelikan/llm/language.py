@@ -23,7 +23,7 @@ from pelikan.llm.tokens import ALNUM, chunks, split_words, text_bytes
 from pelikan.sources.tables import read_table
 
 #: Documents of each language that the model is fitted on, about.
-SAMPLE = 250
+SAMPLE = 100
 SLOTS = 1 << 17
 #: Words of one language in a row, and in one chain, in the code-switched text made for fitting.
 RUN, CHAIN = 16, 64
@@ -126,8 +126,8 @@ def fit(texts: pa.Array, labels: np.ndarray, languages: list[str], rounds: int =
     moves /= moves.sum(axis=1, keepdims=True)
     weights, scale = np.zeros((SLOTS, kinds), np.float32), np.full((SLOTS, kinds), 1e-6, np.float32)
     letter_word = np.repeat(np.arange(n), np.diff(np.append(features.first_letter, len(features.letters))))
-    slots = np.concatenate([features.letters, features.affixes.T.ravel()])
-    owner = np.concatenate([letter_word, np.tile(np.arange(n), 3)])
+    slots = np.concatenate([features.letters, features.affixes.T.ravel()]).astype(np.int32)
+    owner = np.concatenate([letter_word, np.tile(np.arange(n), 3)]).astype(np.int32)
     for _ in range(rounds if n else 0):
         expected = np.empty((n, kinds))
         expected[order] = marginals(features.scores(weights)[order], bounds, moves)
@@ -144,7 +144,7 @@ def fit_on_corpus(docs: DataFrame, learn: Column, text: str = "text", lang: str
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().sort("lang").collect()}
     parts = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, int(min(1.0, sample / n) * 1_000_000) + 1)]) if counts else None
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.try_element_at(parts, F.col("lang"))).limit(2 * sample * len(counts)) if counts else labelled.limit(0)
-    rows = chosen.toArrow().combine_chunks().sort_by([("lang", "ascending"), ("text", "ascending")])
+    rows = chosen.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     languages = list(counts)
     numbers = np.array([languages.index(x) for x in rows.column("lang").to_pylist()], np.int64)
     return fit(rows.column("text").combine_chunks(), numbers, languages)
