@@ -1,9 +1,7 @@
 """Joins, lookups, top-per-group and shares.
 
-Every join here is an equi-join.  Lookups against reference tables are
-broadcast only after :func:`broadcast_if_small` has checked their row count;
-beyond the bound the join is left to Spark's planner (sort-merge, with
-adaptive skew splitting).
+Every join here is an equi-join.  Spark decides by size in bytes whether a side
+is broadcast or both are shuffled, with adaptive skew splitting.
 """
 
 from __future__ import annotations
@@ -13,20 +11,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a
-    large table.  Use it only for reference tables whose size does not grow
-    with the fact data.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def enrich(fact: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left lookup on one or more keys; several matches fan out, none gives NULLs."""

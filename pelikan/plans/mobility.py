@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pelikan.functions.calendar import hour_band, is_weekday, month_label, month_label_of, seconds_between
 from pelikan.functions.geo import centroid_lat_lon, haversine_km, speed_kmh, unit_vector
 from pelikan.functions.grid import cell_of, parent_cell
-from pelikan.operators.relational import broadcast_if_small, share_by
+from pelikan.operators.relational import share_by
 from pelikan.operators.lineage import cut_lineage
 from pelikan.operators.sequences import run_bounds, running_count, with_neighbours
 from pelikan.plans import dates
@@ -87,7 +87,7 @@ def _ping_bucket(ts: str) -> Column:
 
 def cell_districts(cell_map: DataFrame) -> DataFrame:
     """(h3_10, kab, kec) rows of the cell map, broadcast when the map is small enough."""
-    return broadcast_if_small(cell_map.select("h3_10", "kab", "kec"))
+    return cell_map.select("h3_10", "kab", "kec")
 
 
 # --------------------------------------------------------------------------- monthly anchors
@@ -467,8 +467,8 @@ def cell_pois(cell_map: DataFrame) -> DataFrame:
 def enrich_stays(resident: DataFrame, visitor: DataFrame, cell_map: DataFrame) -> DataFrame:
     """Resident plus visitor stays with the district of their resolution-7 cell and their POI."""
     s = resident.select(*STAY_COLUMNS).unionByName(visitor.select(*STAY_COLUMNS))
-    s = s.join(broadcast_if_small(area_districts(cell_map)), "h3_7", "left")
-    s = s.join(broadcast_if_small(cell_pois(cell_map)), "h3_10", "left")
+    s = s.join(area_districts(cell_map), "h3_7", "left")
+    s = s.join(cell_pois(cell_map), "h3_10", "left")
     s = s.withColumns({
         "activity_prov": F.substring("kab", 1, 2).try_cast("int").cast("string"),
         "h3_7_poi": F.coalesce(F.col("poi_id").cast("string"), F.col("h3_7")),
@@ -492,7 +492,7 @@ def attach_anchors(
     """
     u = ue.select("msisdn", "event_month", "home_h3_8", "work_h3_8", "home_kab", "home_kec", "work_kab")
     s = stays.join(u, ["msisdn", "event_month"], "left")
-    s = s.join(broadcast_if_small(district_names(cell_map)), "home_kec", "left")
+    s = s.join(district_names(cell_map), "home_kec", "left")
     country = normalise_country(F.col("country"))
     foreign = country.isNotNull() & (country != F.lit(home_country))
     s = s.withColumns({

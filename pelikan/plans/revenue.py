@@ -37,10 +37,10 @@ from pelikan.session import tables_dir
 from pelikan.types import schema_of
 from pelikan.sources.tables import latest_snapshot, read_table
 from pelikan.sources.writers import (
+    ResumableRun,
     clear_partition,
     existing_partitions,
-    finished_units,
-    mark_finished,
+    input_state,
     read_back,
     replace_partition,
 )
@@ -103,7 +103,7 @@ def revenue_charging(charging: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> D
     feed = charging.where((F.col("event_date") == e) & (F.col("pre_post_flag") == 1))
     dims = {
         **_by_name([
-            "trx_date", "transaction_id", "subs_id", "msisdn", "price_plan_id", "brand", "cust_type_desc",
+            "trx_date", "transaction_id", "subs_id", "msisdn", "brand", "cust_type_desc",
             "cust_subtype_desc", "customer_sub_segment", "lac", "ci", "node", "lacci_closing_flag",
             "sigma_business_id", "sigma_rules_id", "sku", "l1_payu", "l2_service_type", "l3_allowance_type",
             "l4_product_category", "l5_product", "commercial_name", "channel", "cust_id", "service_filter",
@@ -422,7 +422,7 @@ def revenue_breakage(
     return ledger_rows(arms, dims, measures, {"pre_post_flag": F.lit(1), **_run_constants(run_date)})
 
 
-# --------------------------------------------------------------------------- feeds absent from the tables
+# --------------------------------------------------------------------------- seized quota, balances and accruals
 
 
 def revenue_seized(seizures: DataFrame, run_date: str = DEFAULT_RUN_DATE, cap: int = SEIZED_CAP) -> DataFrame:
@@ -430,7 +430,7 @@ def revenue_seized(seizures: DataFrame, run_date: str = DEFAULT_RUN_DATE, cap: i
 
     ``seizures`` has the bonus-seizure feed's columns (``rev_seized``,
     ``remaining_quota``, ``item_id``, ``timestamp_ifrs``, ``lacci_id_ifrs``,
-    place columns with ``sub_branch`` and ``propinsi``, ...).
+    place columns, ...).
     """
     e = dates.event_date(run_date)
     feed = seizures.where(
@@ -438,7 +438,7 @@ def revenue_seized(seizures: DataFrame, run_date: str = DEFAULT_RUN_DATE, cap: i
     )
     dims = {
         **_by_name([
-            "trx_date", "transaction_id", "subs_id", "msisdn", "price_plan_id", "brand", "cust_type_desc",
+            "trx_date", "transaction_id", "subs_id", "msisdn", "brand", "cust_type_desc",
             "cust_subtype_desc", "customer_sub_segment", "lac", "ci", "node", "lacci_closing_flag",
             "sigma_business_id", "sigma_rules_id", "sku", "l1_payu", "l2_service_type", "l3_allowance_type",
             "l4_product_category", "l5_product", "commercial_name", "channel", "cust_id", "channel_id",
@@ -448,7 +448,8 @@ def revenue_seized(seizures: DataFrame, run_date: str = DEFAULT_RUN_DATE, cap: i
         "lacci_id": F.col("lacci_id_ifrs"),
         "pack_validity": F.col("validity"),
         "quota_name": F.col("item_id"),
-        **_places({"subbranch": "sub_branch", "provinsi": "propinsi"}),
+        "price_plan_id": leading_int(F.col("price_plan_id")),
+        **_places(),
     }
     measures = {"rev_seized": F.sum("rev_seized"), "trx": F.sum("remaining_quota")}
     return ledger_rows(feed, dims, measures, {"pre_post_flag": F.lit(1), **_run_constants(run_date, "SEIZED")})
@@ -458,6 +459,8 @@ def _balance_rows(df: DataFrame, run_date: str, source: str, trx: Column) -> Dat
     dims = {
         "transaction_id": F.col("transaction_id"),
         "msisdn": F.col("msisdn"),
+        "price_plan_id": leading_int(F.col("price_plan")),
+        "channel_id": F.substring("transaction_id", 1, 2),
         "trx_date": trx,
         "brand": F.col("brand"),
         "cust_type_desc": F.col("cust_type"),
@@ -470,7 +473,7 @@ def _balance_rows(df: DataFrame, run_date: str, source: str, trx: Column) -> Dat
         "l1_ias": F.col("l1_ias"),
         "l2_ias": F.col("l2_ias"),
         "l3_ias": F.col("l3_ias"),
-        "purchase_date": F.col("purchase_date_2"),
+        "purchase_date": F.col("purchase_date"),
     }
     unknown = {c: F.lit("UNKNOWN") for c in PLACE_COLUMNS if c not in ("region_sales", "branch", "cluster_sales")}
     measures = {"rev_per_usage": F.sum("pi_value_final")}
@@ -494,7 +497,7 @@ def revenue_overusage(outstanding: DataFrame, run_date: str = DEFAULT_RUN_DATE)
     """Revenue where allocated value is below recognised revenue for balances unexpired on E (OVERUSAGE)."""
     e = dates.event_date(run_date)
     feed = outstanding.where(
-        (F.col("load_date") == e) & (F.col("expiry_month") > F.lit(e)) & (F.col("flag") == "alloc_<_rev")
+        (F.col("load_date") == e) & (F.col("expiry_month") > F.lit(e[:7])) & (F.col("flag") == "alloc_<_rev")
     )
     return _balance_rows(feed, run_date, "OVERUSAGE", F.lit(e))
 
@@ -505,11 +508,14 @@ def revenue_accrual(accruals: DataFrame, run_date: str = DEFAULT_RUN_DATE, tz: s
     The transaction id is decoded for the purchase date; trx counts distinct transactions.
     """
     d1 = dates.shift(run_date, -1)
-    feed = accruals.where((F.col("event_date") == d1) & (F.col("charge_code") == "SFEE"))
+    feed = accruals.where((F.col("event_date") == d1) & (F.col("amdd_charge_code") == "SFEE"))
     purchase = F.date_format(local_time_of_epoch(order_epoch_seconds(F.col("transaction_id")), tz), "yyyy-MM-dd")
     dims = {
+        "price_plan_id": leading_int(F.col("price_plan_id")),
+        "sku": F.substring("transaction_id", 19, 13),
+        "cust_id": F.col("customer_id"),
         **_by_name([
-            "msisdn", "price_plan_id", "lac", "ci", "lacci_id", "node", "lacci_closing_flag", "cust_type_desc",
+            "transaction_id", "msisdn", "lac", "ci", "lacci_id", "node", "lacci_closing_flag", "cust_type_desc",
             "cust_subtype_desc", "brand", "l1_payu", "l2_service_type", "l3_allowance_type", "l4_product_category",
             "l5_product", "commercial_name", "channel", "sigma_business_id", "sigma_rules_id", "region_hlr",
             "city_hlr", "channel_id",
@@ -607,12 +613,12 @@ def revenue_non_usage(
     s = staged.where((F.col("event_date") == e) & ~F.lower("brand").eqNullSafe(POSTPAID_BRAND))
     s = s.withColumn("_order_key", F.substring("transaction_id", 1, 32))
     if plans is not None:
-        p = plans.where(F.col("event_date") == e).select("msisdn", F.col("provider_id").cast("string").alias("_plan"))
+        p = plans.where(F.col("event_date") == e).select("msisdn", F.col("provider_id").cast("string").alias("_plan")).distinct()
         s = s.join(p, "msisdn", "left")
     else:
         s = s.withColumn("_plan", F.lit(None).cast("string"))
     if offers is not None:
-        o = offers.select(F.col("order_id").alias("_order_key"), F.col("offer_id").alias("_offer"))
+        o = offers.select(F.col("order_id").alias("_order_key"), F.col("offer_id").alias("_offer")).distinct()
         s = s.join(o, "_order_key", "left")
     else:
         s = s.withColumn("_offer", F.lit(None).cast("string"))
@@ -640,6 +646,12 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+#: Tables that the daily ledger is made from.
+LEDGER_INPUTS = (
+    "charging", "data_usage", "billed_revenue", "product_catalog", "allocations", "subscriber_profile", "subscriber_cells", "breakage_rates",
+)
+
+
 def ledger_path(spark: SparkSession, tables: str) -> str:
     return f"{tables_dir(spark, tables)}/revenue_ledger"
 
@@ -723,13 +735,61 @@ def revenue_breakage_job(spark: SparkSession, tables: str, run_date: str = DEFAU
 
 
 def revenue_non_usage_job(spark: SparkSession, tables: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    """Non-usage bundle revenue of E from the written non-usage stage.
+    """Non-usage bundle revenue of E from the written non-usage stage, with price plans."""
+    plans = _t(spark, tables, "price_plans")
+    snapshot, offers = plans.where(F.col("feed") == "snapshot"), order_offers(plan_feeds(plans), run_date)
+    return revenue_non_usage(stage_non_usage_job(spark, tables, run_date), snapshot, offers, run_date)
 
-    The tables carry no price-plan snapshot and no order-offer feeds, so the
-    price plan stays NULL; callers with those feeds use :func:`revenue_non_usage`
-    with :func:`order_offers` directly.
-    """
-    return revenue_non_usage(stage_non_usage_job(spark, tables, run_date), None, None, run_date)
+
+def plan_feeds(plans: DataFrame) -> dict[str, DataFrame]:
+    """The order feeds inside the price-plan table, as :func:`order_offers` takes them."""
+    flag = F.col("pre_post_flag").try_cast("int").alias("pre_post_flag")
+    common = ["status", "redeem_state", "bid_flag", "processing_code", "trx_date", "event_date"]
+    named = {"charging": ("chg", "charging_id", "provider_id"), "voucher": ("evoucher", "dc_order_id", "offer_id"), "recharge": ("ngrs", "dc_orderid", "offer_id")}
+    return {
+        name + suffix: plans.where((F.col("feed") == feed) & (F.col("rejected") == rejected)).select(
+            F.col("order_id").alias(order), F.col("offer_id").alias(offer), flag, *common
+        )
+        for name, (feed, order, offer) in named.items()
+        for suffix, rejected in (("", False), ("_reject", True))
+    }
+
+
+def order_offers_job(spark: SparkSession, tables: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The offers of all package orders of the month to date."""
+    return order_offers(plan_feeds(_t(spark, tables, "price_plans")), run_date)
+
+
+def non_usage_price_plans(staged: DataFrame, snapshot: DataFrame, offers: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The price plans of each prepaid non-usage purchase: the subscriber's on E, else those of its order."""
+    e = dates.event_date(run_date)
+    bought = staged.where(~F.lower("brand").eqNullSafe(POSTPAID_BRAND)).select("transaction_id", "msisdn").distinct()
+    plans = snapshot.where(F.col("event_date") == e).select("msisdn", F.col("provider_id").alias("_plan")).distinct()
+    orders = offers.select(F.col("order_id").alias("_order"), F.col("offer_id").alias("_offer")).distinct()
+    met = bought.join(plans, "msisdn", "left").join(orders, F.substring("transaction_id", 1, 32) == F.col("_order"), "left")
+    return met.select("transaction_id", "msisdn", leading_int(F.coalesce("_plan", "_offer")).alias("price_plan_id")).distinct()
+
+
+def non_usage_price_plans_job(spark: SparkSession, tables: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    plans = _t(spark, tables, "price_plans")
+    staged, snapshot = stage_non_usage_job(spark, tables, run_date), plans.where(F.col("feed") == "snapshot")
+    return non_usage_price_plans(staged, snapshot, order_offers(plan_feeds(plans), run_date), run_date)
+
+
+def revenue_seized_job(spark: SparkSession, tables: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    return revenue_seized(_t(spark, tables, "seizures"), run_date)
+
+
+def revenue_expiry_job(spark: SparkSession, tables: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    return revenue_expiry(_t(spark, tables, "balances"), run_date)
+
+
+def revenue_overusage_job(spark: SparkSession, tables: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    return revenue_overusage(_t(spark, tables, "balances"), run_date)
+
+
+def revenue_accrual_job(spark: SparkSession, tables: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    return revenue_accrual(_t(spark, tables, "accruals"), run_date)
 
 
 def _write_slice(df: DataFrame, path: str, run_date: str, source: str) -> None:
@@ -792,20 +852,20 @@ def daily_revenue_ledger_job(spark: SparkSession, tables: str, run_date: str = D
 def revenue_backfill_job(
     spark: SparkSession, tables: str, first: str = "2024-06-03", last: str = "2024-06-09"
 ) -> DataFrame:
-    """Runs the daily ledger for each run date from ``first`` to ``last``, skipping finished days.
+    """Runs the daily ledger for each run date from ``first`` to ``last``.
 
-    A day is recorded as finished only after all of its slices are written,
-    so a day interrupted half-way is redone on restart and its slices are
-    replaced, never doubled.
+    A run that was stopped goes on after its last finished day if its input is
+    still the same.  A day is recorded only after all of its slices are
+    written, so one interrupted half-way is redone and its slices are replaced,
+    never doubled.  A run after one that ended does all days anew.
     """
     path = ledger_path(spark, tables)
-    done = finished_units(spark, path)
+    run = ResumableRun(spark, path, f"{first} to {last}", input_state(*(_t(spark, tables, t) for t in LEDGER_INPUTS)))
     for d in dates.days(first, last):
-        unit = f"run_date={d}"
-        if unit in done:
-            continue
-        write_daily_ledger(spark, tables, d, path)
-        mark_finished(spark, path, unit)
+        if not run.done(d):
+            write_daily_ledger(spark, tables, d, path)
+            run.finish(d)
+    run.end()
     events = [dates.event_date(d) for d in dates.days(first, last)]
     return read_ledger(spark, path).where(F.col("event_date").isin(events) & F.col("source").isin(DAILY_SOURCES))
 

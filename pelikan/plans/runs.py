@@ -18,12 +18,14 @@ from pelikan.plans import dates, mobility as M, tourism as TR
 from pelikan.session import tables_dir
 from pelikan.sources.tables import read_table
 from pelikan.sources.writers import (
+    ResumableRun,
     clear_partition,
-    finished_units,
-    mark_finished,
+    input_state,
+    mark,
     overwrite_partitions,
     read_back,
     replace_partition,
+    unit_states,
 )
 from pelikan.types import schema_of
 
@@ -69,34 +71,34 @@ def _path(spark: SparkSession, tables: str, name: str) -> str:
 def write_monthly_anchors(spark: SparkSession, tables: str, months: list[str] | None = None) -> str:
     """Computes and writes monthly anchors for the arrival months (all present when None).
 
-    All unfinished months are computed in one plan and written month by
-    month from a checkpoint of that plan, each month replaced and then
-    marked finished, so a stop redoes only the months not yet marked.
+    A month that was written from the same input files is left as it is; all
+    others are computed in one plan and replaced.
     """
     path = _path(spark, tables, "monthly_home_work")
     pings, cell_map = _t(spark, tables, "pings"), _t(spark, tables, "cell_map")
     wanted = months if months is not None else M.pings_months(pings)
-    done = finished_units(spark, path)
-    todo = [m for m in wanted if f"month={m}" not in done]
+    made_from, states = input_state(pings, cell_map), unit_states(spark, path)
+    todo = [m for m in wanted if states.get(f"month={m}") != made_from]
     if todo:
         anchors = cut_lineage(M.monthly_anchors(pings, cell_map, todo))
-        _replace_months(spark, anchors, path, "month", todo, MONTHLY_SCHEMA)
+        _replace_months(spark, anchors, path, "month", todo, MONTHLY_SCHEMA, made_from)
     return path
 
 
-def _replace_months(spark: SparkSession, df: DataFrame, path: str, col: str, months: list[str], schema) -> None:
-    """Replaces the partitions of ``months`` in one write, then marks each month finished.
+def _replace_months(spark: SparkSession, df: DataFrame, path: str, col: str, months: list[str], schema, made_from: str) -> None:
+    """Replaces the partitions of ``months`` in one write, then records what they were made from.
 
     Months with rows are replaced by a dynamic partition overwrite; months
     left without rows are cleared, so no earlier content survives a rerun.
     """
     labels = {m: month_label_of(m) for m in months}
+    mark(spark, path, [f"{col}={m}" for m in months], "being replaced")
     overwrite_partitions(df.where(F.col(col).isin(list(labels.values()))), path, [col])
     present = {r[0] for r in df.select(col).distinct().collect()}
     for m, label in labels.items():
         if label not in present:
             clear_partition(spark, path, {col: label}, schema)
-        mark_finished(spark, path, f"{col}={m}")
+    mark(spark, path, [f"{col}={m}" for m in months], made_from)
 
 
 def read_monthly_anchors(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
@@ -133,16 +135,19 @@ def commuter_matrix_job(spark: SparkSession, tables: str) -> DataFrame:
 def write_rolling_ue(spark: SparkSession, tables: str, first: str = "2024-01", last: str = "2024-06") -> str:
     """Writes the rolling usual environment for every target month from ``first`` to ``last``.
 
-    Unfinished target months are voted in one plan and written month by
-    month; a restart resumes at the first month not yet marked.
+    Only the anchors of these months and the five before are needed.  Target
+    months that were written from the same input files are left as they are.
     """
-    anchors_path = write_monthly_anchors(spark, tables)
+    pings, cell_map = _t(spark, tables, "pings"), _t(spark, tables, "cell_map")
+    present = set(M.pings_months(pings))
+    needed = [m for m in dates.months(dates.add_months(first + "-01", -5)[:7], last) if m in present]
+    anchors_path = write_monthly_anchors(spark, tables, needed)
     path = _path(spark, tables, "rolling_usual_environment")
-    done = finished_units(spark, path)
-    todo = [m for m in dates.months(first, last) if f"event_month={m}" not in done]
+    made_from, states = input_state(pings, cell_map), unit_states(spark, path)
+    todo = [m for m in dates.months(first, last) if states.get(f"event_month={m}") != made_from]
     if todo:
         ue = cut_lineage(M.rolling_usual_environment(read_monthly_anchors(spark, anchors_path), todo))
-        _replace_months(spark, ue, path, "event_month", todo, UE_SCHEMA)
+        _replace_months(spark, ue, path, "event_month", todo, UE_SCHEMA, made_from)
     return path
 
 
@@ -187,16 +192,23 @@ def drop_teleports_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def write_trips(
-    spark: SparkSession, tables: str, start: str = M.DEFAULT_START, end: str = M.DEFAULT_END, force: bool = True
+    spark: SparkSession, tables: str, start: str = M.DEFAULT_START, end: str = M.DEFAULT_END, force: bool = True,
+    name: str = "mobility_trips",
 ) -> str:
-    """Writes the trip table partition of ``end``'s month (the execute month), replacing it."""
-    path = _path(spark, tables, "mobility_trips")
-    unit = f"execute_month={dates.month(end)}/start={start}"
-    if force or unit not in finished_units(spark, path):
+    """Writes the trip table partition of ``end``'s month (the execute month), replacing it.
+
+    Without ``force`` a partition is left as it is if it was written for the
+    same dates from the same input files.
+    """
+    path = _path(spark, tables, name)
+    unit = f"execute_month={dates.month(end)}"
+    made_from = f"{start} {end} {input_state(*(_t(spark, tables, t) for t in ('pings', 'resident_stays', 'cell_map')))}"
+    if force or unit_states(spark, path).get(unit) != made_from:
+        mark(spark, path, [unit], "being replaced")
         kept = cut_lineage(M.drop_teleports(anchored_stays(spark, tables, start, end)))
         trips = M.mobility_trips(kept, end)
         replace_partition(trips, path, {"execute_month": dates.month(end)})
-        mark_finished(spark, path, unit)
+        mark(spark, path, [unit], made_from)
     return path
 
 
@@ -277,8 +289,8 @@ def zone_overnight_visitors_job(spark: SparkSession, tables: str) -> DataFrame:
     return TR.zone_overnight_visitors(overnight_zones_job(spark, tables))
 
 
-def write_tourism_facts(spark: SparkSession, tables: str, trips: DataFrame, execute_month: str) -> str:
-    path = _path(spark, tables, "tourism_facts")
+def write_tourism_facts(spark: SparkSession, tables: str, trips: DataFrame, execute_month: str, name: str = "tourism_facts") -> str:
+    path = _path(spark, tables, name)
     facts = TR.tourism_facts(TR.tourism_stages(trips), _t(spark, tables, "cell_map"), execute_month)
     replace_partition(facts, path, {"execute_month": execute_month})
     return path
@@ -298,29 +310,20 @@ def tourism_facts_job(spark: SparkSession, tables: str, execute_month: str = "20
 def monthly_mobility_run_job(spark: SparkSession, tables: str, execute_month: str = "2024-06") -> DataFrame:
     """Monthly entry point: anchors, rolling usual environment, trips and tourism facts for one month.
 
-    Stages run in order and each is recorded when written; a restart resumes
-    at the first unfinished stage, and a rerun replaces only this month's
-    partitions.
+    Stages run in order and each is recorded when written.  A run that was
+    stopped goes on at its first unfinished stage if its input is still the
+    same; a run after one that ended replaces this month's partitions.
     """
     start = dates.add_months(execute_month + "-01", -5)
     end = dates.month_end(execute_month + "-01")
-    months = dates.months(start[:7], execute_month)
-    anchor_months = dates.months(dates.add_months(start, -5)[:7], execute_month)
-    run_path = _path(spark, tables, "monthly_mobility_run")
-    done = finished_units(spark, run_path)
-
-    def stage(name: str) -> bool:
-        return f"{execute_month}/{name}" in done
-
-    present = set(M.pings_months(_t(spark, tables, "pings")))
-    write_monthly_anchors(spark, tables, [m for m in anchor_months if m in present])
-    mark_finished(spark, run_path, f"{execute_month}/anchors")
-    write_rolling_ue(spark, tables, months[0], months[-1])
-    mark_finished(spark, run_path, f"{execute_month}/usual_environment")
-    trips_path = write_trips(spark, tables, start, end, force=not stage("trips"))
-    mark_finished(spark, run_path, f"{execute_month}/trips")
-    facts_path = _path(spark, tables, "tourism_facts")
-    if not stage("tourism"):
-        facts_path = write_tourism_facts(spark, tables, read_trips(spark, trips_path, execute_month), execute_month)
-        mark_finished(spark, run_path, f"{execute_month}/tourism")
+    inputs = input_state(*(_t(spark, tables, t) for t in ("pings", "resident_stays", "cell_map")))
+    run = ResumableRun(spark, _path(spark, tables, "monthly_mobility_run"), execute_month, inputs)
+    write_rolling_ue(spark, tables, start[:7], execute_month)
+    trips_path = write_trips(spark, tables, start, end, force=not run.done("trips"), name="monthly_trips")
+    run.finish("trips")
+    facts_path = _path(spark, tables, "monthly_tourism_facts")
+    if not run.done("tourism"):
+        write_tourism_facts(spark, tables, read_trips(spark, trips_path, execute_month), execute_month, "monthly_tourism_facts")
+        run.finish("tourism")
+    run.end()
     return read_facts(spark, facts_path, execute_month)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from pelikan.functions.calendar import month_label, month_label_of, seconds_between
 from pelikan.functions.grid import parent_cell
-from pelikan.operators.relational import broadcast_if_small
 from pelikan.operators.lineage import cut_lineage
 from pelikan.operators.sequences import run_bounds, run_numbers
 
@@ -236,7 +235,7 @@ def cell_zones(cell_map: DataFrame) -> DataFrame:
 
 def overnight_zones(nights: DataFrame, cell_map: DataFrame) -> DataFrame:
     """Tourism zone and category of both overnight cells."""
-    zones = broadcast_if_small(cell_zones(cell_map))
+    zones = cell_zones(cell_map)
     prev = zones.select(
         F.col("h3_9").alias("overstay_h3_9_prev"), F.col("zone_id").alias("zone_id_prev"),
         F.col("zone_category").alias("zone_category_prev"),

@@ -54,11 +54,13 @@ def shared_dir(spark: SparkSession) -> str:
 def tables_dir(spark: SparkSession, inputs: str) -> str:
     """Where jobs over the tables in ``inputs`` write their own tables.
 
-    ``pelikan.tables.dir`` wins when set; otherwise a folder in the shared
-    folder.  The name carries a fingerprint of the input location so that
+    ``pelikan.tables.dir`` wins when set; otherwise a folder in the one that
+    ``spark.checkpoint.dir`` names, which outlives the session; only where
+    neither is set, one of the session.  The name carries a fingerprint of the input location so that
     restartable jobs over different inputs never see each other's progress.
     """
-    root = spark.conf.get("pelikan.tables.dir", None) or f"{shared_dir(spark)}/pelikan-tables"
+    lasting = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    root = spark.conf.get("pelikan.tables.dir", None) or f"{lasting.rstrip('/')}/pelikan-tables"
     norm = os.path.abspath(inputs) if "://" not in inputs else inputs
     tag = hashlib.sha1(norm.encode()).hexdigest()[:10]
     base = os.path.basename(norm.rstrip("/")) or "tables"

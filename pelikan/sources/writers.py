@@ -9,17 +9,19 @@ overwrite of the slice being written.
 
 Progress of restartable jobs is kept as rows in a ``_progress`` table beside
 the data (folders starting with ``_`` are invisible to partition discovery).
-A unit of work is marked only after its data is committed, so a unit that
-failed half-way is redone.
+The last row of a unit tells what its data was made from; it is written only
+after the data is committed, so a unit that failed half-way, or whose input or
+parameters have changed, is redone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, StringType
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -109,21 +111,53 @@ def existing_partitions(spark: SparkSession, path: str, schema: StructType, cols
         return []
 
 
-_PROGRESS = StructType([StructField("unit", StringType()), StructField("finished_at", StringType())])
+_PROGRESS = "unit string, state string, at timestamp"
 
 
-def finished_units(spark: SparkSession, path: str) -> set[str]:
-    """Units of work recorded as finished for the table at ``path``."""
+def input_state(*tables: DataFrame) -> str:
+    """A fingerprint of the files behind ``tables``; it changes when files arrive, go or are rewritten."""
+    files = [
+        t.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        .agg(F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(20,0)"))).first()[0]
+        for t in tables
+    ]
+    return "/".join(str(f) for f in files)
+
+
+def unit_states(spark: SparkSession, path: str) -> dict[str, str]:
+    """The last recorded state of every unit of work on the table at ``path``."""
     try:
         df = spark.read.schema(_PROGRESS).parquet(f"{path.rstrip('/')}/_progress")
-        return {r[0] for r in df.select("unit").distinct().collect()}
+        return {r["unit"]: r["state"] for r in df.groupBy("unit").agg(F.max_by("state", "at").alias("state")).collect()}
     except AnalysisException:
-        return set()
+        return {}
 
 
-def mark_finished(spark: SparkSession, path: str, unit: str) -> None:
-    """Records ``unit`` as finished; called only after its data is committed."""
-    row = spark.createDataFrame([(unit,)], "unit string").select(
-        "unit", F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss").alias("finished_at")
-    )
+def mark(spark: SparkSession, path: str, units: Sequence[str], state: str) -> None:
+    """Records the state of units: what their data was made from, once it is committed, or that it is being replaced."""
+    row = spark.createDataFrame([(u,) for u in units], "unit string").select("unit", F.lit(state).alias("state"), F.current_timestamp().alias("at"))
     row.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/_progress")
+
+
+class ResumableRun:
+    """A run over several units that can be stopped: the next call goes on with it, but only if it is the same run.
+
+    A run that has ended is never gone on with; calling it again does all of it anew.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, name: str, made_from: str) -> None:
+        self.spark, self.path, self.name = spark, path, name
+        self.states = unit_states(spark, path)
+        state = self.states.get(name, "")
+        self.id = state if state.startswith(f"open {made_from} ") else f"open {made_from} {uuid.uuid4().hex}"
+        if self.id != state:
+            mark(spark, path, [name], self.id)
+
+    def done(self, unit: str) -> bool:
+        return self.states.get(f"{self.name}/{unit}") == self.id
+
+    def finish(self, unit: str) -> None:
+        mark(self.spark, self.path, [f"{self.name}/{unit}"], self.id)
+
+    def end(self) -> None:
+        mark(self.spark, self.path, [self.name], "ended")

@@ -32,7 +32,7 @@ def run_charging_totals(spark: SparkSession, stream: DataFrame, sink: str, check
     """Runs the totals stream over everything available, then stops (restartable from ``checkpoint``)."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(sink)
+        batch.write.mode("overwrite").parquet(sink)
 
     q = (
         daily_region_totals(stream).writeStream.outputMode("complete")
