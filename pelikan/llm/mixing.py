@@ -24,7 +24,7 @@ SLOTS = 1000
 #: Documents in a block.
 BLOCK = 4
 #: Rows that one numbering task handles, about.
-SHARE_ROWS = 50_000
+SHARE_ROWS = 5_000
 
 
 def tickets(weights: Mapping[str, float], slots: int = SLOTS) -> dict[str, int]:
