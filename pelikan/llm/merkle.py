@@ -13,8 +13,6 @@ the paragraph, ``|`` the section.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -86,11 +84,13 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(StringType())
-def fingerprint(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The fingerprint of each text; null counts as empty."""
-    for batch in texts:
-        parts = [_fingerprints(x.column(0)) for x in chunks(pa.record_batch([batch], ["text"]), "text")]
-        yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+def fingerprint(texts: pa.Array) -> pa.Array:
+    """The fingerprint of each text; null counts as empty.
+
+    Fingerprints of several columns are taken in one Python process a task.
+    """
+    parts = [_fingerprints(x.column(0)) for x in chunks(pa.record_batch([texts], ["text"]), "text")]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
 
 def _leaves(prints: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
