@@ -24,6 +24,8 @@ from pelikan.llm.tokens import NON_SPACE, chunks, prefix_hash, span_hash, split_
 #: Words in a phrase and paragraphs in a section, on average.
 PHRASE, SECTION = 4, 4
 ROOT, LEAF = 16, 5
+#: Bytes of text, or of fingerprints, that are worked on at a time; several arrays hold eight bytes for each.
+STEP = 1 << 18
 
 _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 _SIGNS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", np.uint8)
@@ -89,7 +91,7 @@ def fingerprint(texts: pa.Array) -> pa.Array:
 
     Fingerprints of several columns are taken in one Python process a task.
     """
-    parts = [_fingerprints(x.column(0)) for x in chunks(pa.record_batch([texts], ["text"]), "text")]
+    parts = [_fingerprints(x.column(0)) for x in chunks(pa.record_batch([texts], ["text"]), "text", STEP)]
     return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
 
@@ -105,15 +107,21 @@ def _leaves(prints: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return key, times, count
 
 
-@F.arrow_udf(DoubleType())
-def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Share of phrases that two fingerprints have in common, 1 for equal texts; null is like nothing."""
+def _common_share(left: pa.Array, right: pa.Array) -> np.ndarray:
     a, a_times, a_count = _leaves(left)
     b, b_times, b_count = _leaves(right)
     both, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     common = np.bincount((both >> np.uint64(32)).astype(np.int64), weights=np.minimum(a_times[i], b_times[j]), minlength=len(left))
     equal = pc.fill_null(pc.equal(left, right), False).to_numpy(zero_copy_only=False)
-    return pa.array(np.where(equal, 1.0, common / np.maximum(np.maximum(a_count, b_count), 1)))
+    return np.where(equal, 1.0, common / np.maximum(np.maximum(a_count, b_count), 1))
+
+
+@F.arrow_udf(DoubleType())
+def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Share of phrases that two fingerprints have in common, 1 for equal texts; null is like nothing."""
+    pairs = pa.record_batch([left, right], ["left", "right"])
+    parts = [_common_share(*y.columns) for x in chunks(pairs, "left", STEP) for y in chunks(x, "right", STEP)]
+    return pa.array(np.concatenate([np.empty(0), *parts]))
 
 
 def changed_paragraphs(before: str, after: str) -> tuple[range, range]:
