@@ -314,14 +314,18 @@ def approx_monthly_coverage(pings: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def cell_daily_visitors_approx(pings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Pings and approximate distinct visitors per (date, resolution-8 cell)."""
+def cell_daily_visitors_approx(pings: DataFrame, precision: int = 14) -> DataFrame:
+    """Pings and approximate distinct visitors per (date, resolution-8 cell).
+
+    The sketch of a cell grows with its visitors, up to 2 to the power of
+    ``precision`` bytes, so the many cells with few visitors stay small.
+    """
     lat, lon = parse_coordinate(F.col("latitude")), parse_coordinate(F.col("longitude"))
     p = pings.select(
         F.to_date("datetime").alias("date"), cell_of(lat, lon, 8).alias("h3_8"), "hash_msisdn"
     ).where(F.col("h3_8").isNotNull())
     return p.groupBy("date", "h3_8").agg(
-        F.count(F.lit(1)).alias("pings"), F.approx_count_distinct("hash_msisdn", rsd).alias("visitors")
+        F.count(F.lit(1)).alias("pings"), F.hll_sketch_estimate(F.hll_sketch_agg("hash_msisdn", precision)).alias("visitors")
     )
 
 
