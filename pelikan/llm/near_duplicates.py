@@ -5,8 +5,10 @@
    a prefix trie, and texts that share a prefix are candidates.  The prefix is
    as long as possible: it is shortened only until pairs at the threshold are
    met in some tree with the target recall.
-3. Within a prefix each text is linked to one centre, if their signatures are
-   close enough to be of one group, so a group of n texts costs n links.
+3. Within a prefix texts are linked to a centre, if their signatures are close
+   enough to be of one group, so a group of n texts costs n links.  Texts that
+   the centre does not take get centres of their own, until any two that may be
+   at the threshold hang together.
 4. Inside each connected candidate group all pairs are verified exactly on the
    shingles themselves, block by block, and only counts and one link per text
    leave a block.
@@ -32,6 +34,13 @@ TREES, LABELS = 20, 6
 #: Signature agreement from which two texts may be of one group: two texts that are both at the
 #: threshold to a third are at 0.6 at least, less three standard errors of the estimate.
 MAYBE = 0.45
+#: Signature agreement that two texts at the threshold have at least, less four standard errors.
+NEAR = 0.65
+#: Agreement with a centre from which all near texts of a text are linked to that centre too: labels
+#: in which two texts differ are a distance, so theirs is at most the sum of the other two.
+TAKEN = MAYBE + 1 - NEAR
+#: Texts that look for further centres in one task, about.
+PACK_ROWS = 20_000
 #: Texts of a candidate group that are compared at a time.
 BLOCK = 512
 
@@ -70,6 +79,25 @@ def _signatures(chunk: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def _further_links(pack: pa.Table) -> pa.Table:
+    """Links of the texts in each prefix of ``pack`` to further centres; those ``linked`` hang together already."""
+    pack = pack.sort_by([("prefix", "ascending"), ("tree", "ascending"), ("id", "ascending")])
+    ids, tree, prefix, linked = (pack.column(c).to_numpy() for c in ("id", "tree", "prefix", "linked"))
+    marks = np.frombuffer(b"".join(pack.column("marks").to_pylist()), np.uint8).reshape(len(ids), -1)
+    edges = np.flatnonzero(np.concatenate([[True], (np.diff(prefix) != 0) | (np.diff(tree) != 0), [True]]))
+    found = [np.empty((2, 0), np.int64)]
+    for a, b in zip(edges[:-1], edges[1:]):
+        left = np.arange(a, b)
+        while len(left) > 1 and not linked[left].all():
+            centre = left[np.argmin(linked[left])]
+            agreeing = (marks[left] == marks[centre]).sum(axis=1)
+            near = left[(agreeing >= MAYBE * TREES * LABELS) & (left != centre)]
+            found.append(np.stack([ids[near], np.full(len(near), ids[centre])]))
+            left = left[(agreeing < TAKEN * TREES * LABELS) & (left != centre)]
+    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.table({"a": a, "b": b})
+
+
 def _shingle_sets(chunk: pa.RecordBatch) -> pa.RecordBatch:
     data, offsets = text_bytes(pc.utf8_lower(pc.fill_null(chunk.column("text"), "")))
     words = split_words(data, offsets, ALNUM[data])
@@ -145,14 +173,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     depth = prefix_length()
     trees = texts.select("id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(F.slice("labels", t * LABELS + 1, depth)))).alias("tree", "prefix"))
     centre = trees.groupBy("tree", "prefix").agg(F.min("id").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    pairs = trees.join(centre, ["tree", "prefix"]).where("id <> centre").select("id", "centre").distinct()
+    shared = cut_lineage(trees.join(centre, ["tree", "prefix"]).where("id <> centre"))
     agreeing = F.aggregate(F.zip_with("labels", "other", lambda a, b: (a == b).cast("int")), F.lit(0), lambda x, y: x + y)
-    close = (
-        pairs.join(texts.select("id", "labels"), "id")
+    compared = cut_lineage(
+        shared.select("id", "centre").distinct().join(texts.select("id", "labels"), "id")
         .join(texts.select(F.col("id").alias("centre"), F.col("labels").alias("other")), "centre")
-        .where(agreeing >= MAYBE * TREES * LABELS)
+        .select("id", "centre", agreeing.alias("agreeing"))
     )
-    groups = cut_lineage(connected_components(close.select(F.col("id").alias("a"), F.col("centre").alias("b"))))
+    linked = F.col("agreeing") >= MAYBE * TREES * LABELS
+    loose = shared.join(compared.where(F.col("agreeing") < TAKEN * TREES * LABELS), ["id", "centre"]).select("tree", "prefix", "id", linked.alias("linked"))
+    split = loose.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("n"), F.min("linked").alias("all")).where("n > 1 and not all")
+    loose = cut_lineage(loose.join(split.select("tree", "prefix"), ["tree", "prefix"]))
+    marks = texts.select("id", F.unhex(F.array_join(F.transform("labels", lambda x: F.lpad(F.hex(x.bitwiseAND(255)), 2, "0")), "")).alias("marks"))
+    pack = F.pmod(F.xxhash64("tree", "prefix"), F.lit(loose.count() // PACK_ROWS + 1))
+    further = loose.join(marks, "id").groupBy(pack.alias("pack")).applyInArrow(_further_links, "a long, b long")
+    close = compared.where(linked).select(F.col("id").alias("a"), F.col("centre").alias("b")).union(further)
+    groups = cut_lineage(connected_components(close))
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     members = cut_lineage(groups.join(sizes, "component").join(texts.select(F.col("id").alias("node"), "copies"), "node").select(F.col("node").alias("id"), "component", "copies", "blocks"))

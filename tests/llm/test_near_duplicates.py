@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from pelikan.llm.components import connected_components
-from pelikan.llm.near_duplicates import near_duplicates, prefix_length
+from pelikan.llm.near_duplicates import LABELS, TREES, _signatures, near_duplicates, prefix_length
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -46,6 +49,24 @@ def test_large_group_is_compared_in_blocks(spark):
     assert {(r.class_id, r.links) for r in found} == {(0, 1099)} and len(found) == 1100
 
 
+def _labels(texts: list[str]) -> np.ndarray:
+    signed = _signatures(pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], ["id", "text"]))
+    return np.array(signed.column("labels").to_pylist()).astype(np.uint32)
+
+
+def test_pair_behind_unrelated_texts(spark):
+    """Two near copies are linked though an unrelated text comes first in every prefix that they share."""
+    words = [f"w{i}" for i in range(900)]
+    shingles = [" ".join(words[i : i + 5]) for i in range(len(words) - 4)]
+    least = _labels(shingles).argmin(axis=0).reshape(TREES, LABELS)
+    rng, depth = random.Random(2), prefix_length()
+    docs = [" ".join(shingles[i] for i in rng.sample(list(tree[:depth]), depth)) for tree in least for _ in range(12)]
+    first = len(docs)
+    docs += [" ".join(words), " ".join(words[:-60] + [f"new{i}" for i in range(60)])]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    assert {(r.class_id, r.links) for r in found if r.doc_id >= first} == {(first, 1)}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
