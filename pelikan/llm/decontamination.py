@@ -4,12 +4,15 @@ Texts are turned into templates: numbers, units and names become typed
 placeholders.  Windows of template words are hashed and joined with those of
 the benchmark.  A window that fits is only evidence if its placeholders are
 filled consistently: one value of the question always stands for one value of
-the document.  A fixed-size bitmap of the benchmark's window hashes goes to
+the document.  Every window is also hashed by its real words, so a word-for-word
+copy is found whatever its words are.  A fixed-size bitmap of the benchmark's window hashes goes to
 every task first, so only windows that can match are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from pelikan.llm.tokens import ALNUM, lower_ascii, map_chunks, mix, span_hash, prefix_hash, split_words, text_bytes, windows
 from pelikan.sources.tables import read_table
 
-#: Words in a template window, and how many of them must be literal.
+#: Words in a window, and how many of them must be literal for placeholders to stand for the others.
 WINDOW, LITERAL = 8, 4
 #: Share of a question's windows that must stand in a document.
 MIN_SHARE = 0.5
@@ -37,7 +40,7 @@ _UPPER = np.array([65 <= b <= 90 for b in range(256)])
 _STOP = np.array([chr(b) in ".!?:;\n\"" for b in range(256)])
 _POINT = np.array([chr(b) in ".," for b in range(256)])
 
-WINDOW_SCHEMA = "id long, at long, key long, slots array<long>, windows long"
+WINDOW_SCHEMA = "id long, at long, key long, slots array<long>, windows long, size long"
 
 
 def _unit_keys() -> np.ndarray:
@@ -45,7 +48,7 @@ def _unit_keys() -> np.ndarray:
     return np.sort(span_hash(prefix_hash(data), offsets[:-1], offsets[1:]))
 
 
-def _template_windows(chunk: pa.RecordBatch, bitmap: np.ndarray | None) -> pa.RecordBatch | None:
+def _template_windows(chunk: pa.RecordBatch, bitmap: np.ndarray | None, sizes: Sequence[int]) -> pa.RecordBatch | None:
     raw, offsets = text_bytes(chunk.column("text"))
     if not len(raw):
         return None
@@ -66,17 +69,22 @@ def _template_windows(chunk: pa.RecordBatch, bitmap: np.ndarray | None) -> pa.Re
     opening[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
     name = _UPPER[raw[words.start]] & ~opening & ~number
     key = np.select([number, unit, name], [NUMBER, UNIT, NAME], words.key)
-    first, hashed = windows(words, WINDOW, key)
-    text = np.searchsorted(words.bounds, first, side="right") - 1
-    per_text = np.bincount(text, minlength=len(chunk))
     slot = np.concatenate([[0], np.cumsum(number | unit | name)])
-    last = np.minimum(first + WINDOW, words.bounds[text + 1])
-    filled = slot[last] - slot[first]
-    keep = (last - first) - filled >= np.minimum(LITERAL, last - first)
-    if bitmap is not None:
-        bit = hashed & np.uint64(BITMAP_BITS - 1)
-        keep &= (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-    first, hashed, text, filled = first[keep], hashed[keep], text[keep], filled[keep]
+    parts = []
+    for size in sizes:
+        first, real = windows(words, size)
+        _, hashed = windows(words, size, key)
+        text = np.searchsorted(words.bounds, first, side="right") - 1
+        length = np.minimum(first + size, words.bounds[text + 1]) - first
+        filled = slot[first + length] - slot[first]
+        per_text = np.bincount(text, minlength=len(chunk))[text]
+        general = (filled > 0) & (length - filled >= np.minimum(LITERAL, length))
+        for value, holes, keep in ((real, np.zeros_like(filled), np.ones(len(first), bool)), (hashed, filled, general)):
+            if bitmap is not None:
+                bit = value & np.uint64(BITMAP_BITS - 1)
+                keep = keep & ((bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1)
+            parts.append([x[keep] for x in (first, value, text, holes, per_text, length)])
+    first, hashed, text, filled, per_text, length = (np.concatenate(x) for x in zip(*parts))
     holders = np.flatnonzero(number | unit | name)
     begin = slot[first]
     ends = np.concatenate([[0], np.cumsum(filled)])
@@ -87,15 +95,16 @@ def _template_windows(chunk: pa.RecordBatch, bitmap: np.ndarray | None) -> pa.Re
             pa.array(first - words.bounds[text]),
             pa.array(hashed.view(np.int64)),
             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64))),
-            pa.array(per_text[text]),
+            pa.array(per_text),
+            pa.array(length),
         ],
-        ["id", "at", "key", "slots", "windows"],
+        ["id", "at", "key", "slots", "windows", "size"],
     )
 
 
-def template_windows(texts: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
-    """Template windows of texts (columns ``id``, ``text``), with their places and placeholder values."""
-    return texts.mapInArrow(map_chunks("text", lambda chunk: _template_windows(chunk, bitmap)), WINDOW_SCHEMA)
+def template_windows(texts: DataFrame, bitmap: np.ndarray | None = None, sizes: Sequence[int] = (WINDOW,)) -> DataFrame:
+    """Windows of texts (columns ``id``, ``text``) by their real words and as templates, with their places and placeholder values."""
+    return texts.mapInArrow(map_chunks("text", lambda chunk: _template_windows(chunk, bitmap, sizes)), WINDOW_SCHEMA)
 
 
 def window_bitmap(questions: DataFrame) -> np.ndarray:
@@ -111,12 +120,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """Documents that hold a benchmark question: ``doc_id, item_id, share`` of its windows, and the ``first_word`` where it stands.
 
     Null and empty texts hold nothing, and rows without an id are left out, as
-    a result could not name them.  Questions without four literal words in any
-    window of eight can't be told from other text and never match.
+    a result could not name them.  Windows without four literal words only
+    match word for word, and so does a question of fewer than eight words
+    that holds names or numbers only.
     """
     named = lambda df, key, body: df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(body).cast("string").alias("text"))
     asked = template_windows(named(benchmark, item_id, text))
-    found = template_windows(named(docs, doc_id, text), window_bitmap(asked))
+    sizes = sorted({WINDOW, *(r["size"] for r in asked.select("size").distinct().collect())})  # a short question is one window
+    found = template_windows(named(docs, doc_id, text), window_bitmap(asked), sizes)
     pairs = found.alias("d").join(asked.alias("q"), "key").select(
         F.col("d.id").alias("doc"), F.col("q.id").alias("item"), F.col("d.at").alias("at"), F.col("q.at").alias("asked_at"),
         F.arrays_zip(F.col("q.slots").alias("asked"), F.col("d.slots").alias("given")).alias("slots"), F.col("q.windows").alias("windows"),

@@ -83,6 +83,21 @@ def test_changed_names_and_numbers_are_found(spark):
     assert contaminated(spark.createDataFrame(rows, "doc_id long, text string, x int"), nothing).count() == 0
 
 
+def test_word_for_word_copies_of_any_question_are_found(spark):
+    """Questions of names, capitals or numbers, made up for the test, stand in longer documents."""
+    asked = [
+        "3x + 7 = 22, 4x - 5 = 11",
+        "WHICH RIVER FLOWS THROUGH THE OLD TOWN OF THE CAPITAL OF AUSTRIA",
+        "Name The Longest Bridge Between Two Islands In The Northern Sea",
+        "Anna, Boris, Carla, David, Emil, Frida, Gustav, Hanna, Igor",
+        "12 15 18 21 24 27 30 33 36 39",
+    ]
+    docs = [(i, f"some words before it, {q} and others that follow after the question") for i, q in enumerate(asked)]
+    docs.append((9, "some words before it, 5x + 1 = 16, 2x - 3 = 9 and Berta, Carl, Doris, Ernst, Fritz, Gerda, Heinz, Ida, Jakob"))
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(list(enumerate(asked)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.share) for r in found.collect()} == {(i, i, 1.0) for i in range(len(asked))}
+
+
 def test_insults_are_learned_from_labels(spark):
     # made-up insults in a made-up language
     rows = [(i, f"Plain words here {'zorgle blafa' if i % 4 == 0 else 'kind'} {i}", int(i % 4 == 0)) for i in range(40)] + [(None, None, 1), (50, None, None)]
