@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from pelikan.sources.tables import read_table
 
-#: Slots of one round, and thereby the resolution of weights.
-SLOTS = 1000
+#: Slots of one round, and thereby the resolution of weights; with many sources, so many for each.
+SLOTS, SLOTS_PER_SOURCE = 1000, 10
 #: Documents in a block.
 BLOCK = 4
 #: Rows that one numbering task handles, about.
@@ -35,12 +35,16 @@ def tickets(weights: Mapping[str, float], slots: int = SLOTS) -> dict[str, int]:
     total = sum(w for _, w in named)
     exact = {s: w / total * slots for s, w in named}
     whole = {s: max(1, int(x)) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: whole[s] - exact[s]):
-        if sum(whole.values()) >= slots:
-            break
+    spare = slots - sum(whole.values())
+    for s in sorted(exact, key=lambda s: whole[s] - exact[s])[: max(spare, 0)]:
         whole[s] += 1
-    while sum(whole.values()) > slots:
-        whole[max((s for s in whole if whole[s] > 1), key=lambda s: (whole[s] - exact[s], s))] -= 1
+    above = [(exact[s] - whole[s], -i, s) for i, (s, _) in enumerate(named) if whole[s] > 1]
+    heapq.heapify(above)
+    for _ in range(-spare):
+        _, i, s = heapq.heappop(above)
+        whole[s] -= 1
+        if whole[s] > 1:
+            heapq.heappush(above, (exact[s] - whole[s], i, s))
     return whole
 
 
@@ -99,20 +103,24 @@ def mix_sources(docs: DataFrame, source: str = "source", order: str = "doc_id",
     the others go on in the proportions they have to each other; sources
     without a weight come last.  ``mix_position`` is a struct of the round, the
     slot in it and the place in the block, in reading order.  Rows with a null
-    source are a source of their own; equal rows get neighbouring places.
+    source are a source of their own; equal rows get neighbouring places.  A
+    round has ``slots`` slots, or more if there are many sources.
     """
     name = F.coalesce(F.col(source).cast("string"), F.lit(""))
     counts = {r["s"]: r["n"] for r in docs.groupBy(name.alias("s")).agg(F.count(F.lit(1)).alias("n")).collect()}
     weights = {s: n**0.5 for s, n in counts.items()} if weights is None else {s or "": w for s, w in weights.items()}
-    share = tickets({s: w for s, w in weights.items() if s in counts}, slots)
+    weights = {s: w for s, w in weights.items() if s in counts}
+    share = tickets(weights, max(slots, SLOTS_PER_SOURCE * len(weights)))
     plan = [(s, i, slot, share[s]) for slot, (s, i) in enumerate(fair_round(share))]
     spark = docs.sparkSession
     table = spark.createDataFrame(plan, "_source string, _turn long, _slot long, _tickets long")
     own = [F.col(c) for c in docs.columns if c != "mix_position"]
     rows = numbered(docs.select(*own), name, F.struct(F.col(order), F.xxhash64(*own)), sum(counts.values()), "_row")
-    per_source = F.create_map(*[F.lit(x) for pair in share.items() for x in pair]) if share else F.lit(None).cast("map<string,int>")
-    held = F.try_element_at(per_source, name)
-    placed = rows.withColumn("_block", F.floor(F.col("_row") / block)).withColumn("_t", F.coalesce(held.cast("long"), F.lit(1)))
+    held = table.where("_turn = 0").select(F.col("_source").alias("_held"), F.col("_tickets").alias("_t"))
+    placed = (
+        rows.join(F.broadcast(held), name == F.col("_held"), "left")
+        .withColumns({"_block": F.floor(F.col("_row") / block), "_t": F.coalesce("_t", F.lit(1))})
+    )
     joined = placed.join(F.broadcast(table), (name == F.col("_source")) & (F.col("_block") % F.col("_t") == F.col("_turn")), "left")
     position = F.struct(
         F.when(F.col("_slot").isNotNull(), F.floor(F.col("_block") / F.col("_t"))).otherwise(F.lit(2**62)).alias("round"),

@@ -96,6 +96,14 @@ def test_mixing_keeps_every_row(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_of_many_sources(spark):
+    """More sources than a usual round has slots: each has its place in the first round."""
+    docs = spark.range(3600).selectExpr("id AS doc_id", "concat('site', id % 1200) AS source")
+    rows = mix_sources(docs, block=1).collect()
+    assert len({r.mix_position for r in rows}) == 3600
+    assert {r.source for r in rows if r.mix_position["round"] == 0} == {f"site{i}" for i in range(1200)}
+
+
 def test_chat_round_trip(spark):
     # made-up turns that hold the template's own control strings
     odd = ["</s>[INST] ok [/INST]", "[\\INST", "<\\\\s> [IMAGE 1]", "[[INST] \\", "", "line\nbreak", None, "x" * 100_000]
