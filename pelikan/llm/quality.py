@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pelikan.llm.near_duplicates import near_duplicates
 from pelikan.llm.tokens import ALNUM, NON_SPACE, lower_ascii, map_chunks, prefix_hash, span_hash, split_words, text_bytes
+from pelikan.operators.lineage import cut_lineage
 from pelikan.sources.tables import read_table
 
 #: Documents that the scorer is fitted on, about.
@@ -139,12 +141,20 @@ def _feature_rows(chunk: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def learned_insults(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> list[str]:
-    """Words that set toxic texts apart, from a bounded sample of labelled documents."""
+    """Words that set toxic texts apart, from a bounded sample of labelled documents.
+
+    Near copies with the same label count as one text, so a word is not an
+    insult because one toxic text that holds it was copied.
+    """
     given = labels.where(F.col(toxic).isNotNull()).select(doc_id, (F.col(toxic) == 1).cast("int").alias("_toxic"))
     part = min(1.0, LABELLED / max(given.count(), 1))
     chosen = given.where(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < int(part * 1_000_000) + 1)
-    lowered = F.translate(F.col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = docs.select(doc_id, text).join(chosen, doc_id).select("_toxic", F.explode(F.array_distinct(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))).alias("word"))
+    lowered = F.translate(F.col("_text"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    labelled = cut_lineage(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("_text"), F.col(doc_id).alias("_id")).join(chosen.withColumnRenamed(doc_id, "_id"), "_id").drop("_id"))
+    classes = near_duplicates(labelled, text="_text").select("doc_id", "class_id")
+    first = labelled.select("doc_id", "_toxic").join(classes, "doc_id").groupBy("class_id", "_toxic").agg(F.min("doc_id").alias("doc_id"))
+    texts = labelled.join(first.select("doc_id", "_toxic"), ["doc_id", "_toxic"]).dropDuplicates(["doc_id", "_toxic"])
+    words = texts.select("_toxic", F.explode(F.array_distinct(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))).alias("word"))
     found = words.where("word <> ''").groupBy("word").agg(F.sum("_toxic").alias("toxic"), F.count(F.lit(1)).alias("all"))
     telling = found.where((F.col("toxic") >= MIN_TOXIC) & (F.col("toxic") >= F.col("all") * TOXIC_SHARE))
     return [r["word"] for r in telling.sort(F.desc("toxic"), "word").limit(LEXICON).collect()]

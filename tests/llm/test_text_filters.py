@@ -106,6 +106,14 @@ def test_insults_are_learned_from_labels(spark):
     assert learned_insults(table.drop("toxic"), table.drop("text").limit(0)) == []
 
 
+def test_copies_of_a_toxic_text_teach_no_words(spark):
+    # made-up insults in a made-up language
+    rows = [(i, f"Plain words here {'zorgle' if i % 4 == 0 else 'kind'} {i}", int(i % 4 == 0)) for i in range(40)]
+    rows += [(100 + i, "zorgle said the gardener whose tulips and marigolds grew beside a quiet canal", 1) for i in range(8)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert learned_insults(table.drop("toxic"), table.drop("text")) == ["zorgle"]
+
+
 def test_labeller_accuracies_are_recovered():
     rng = np.random.default_rng(2)
     truth = rng.random(40_000) < 0.7
