@@ -506,6 +506,8 @@ def revenue_accrual(accruals: DataFrame, run_date: str = DEFAULT_RUN_DATE, tz: s
     """Postpaid subscription-fee accruals (charge code SFEE) of partition D − 1, dated back a day (ACCRUAL).
 
     The transaction id is decoded for the purchase date; trx counts distinct transactions.
+    The customer group stands as the customer's sub-segment, the two charge codes as profile
+    and quota name, and the proration mark as service filter.
     """
     d1 = dates.shift(run_date, -1)
     feed = accruals.where((F.col("event_date") == d1) & (F.col("amdd_charge_code") == "SFEE"))
@@ -525,6 +527,10 @@ def revenue_accrual(accruals: DataFrame, run_date: str = DEFAULT_RUN_DATE, tz: s
         "subs_id": F.col("subscriber_id"),
         "pack_validity": F.col("validity"),
         "price_plan_name": F.col("offer_name"),
+        "customer_sub_segment": F.col("customer_group"),
+        "profile_name": F.col("charge_code"),
+        "quota_name": F.col("amdd_charge_code"),
+        "service_filter": F.col("proration_ind"),
         **_places(),
     }
     measures = {"rev_per_usage": F.sum("rev"), "trx": F.count_distinct("transaction_id")}
