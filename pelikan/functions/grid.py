@@ -9,7 +9,9 @@ parents come from integer arithmetic on the id and need no geometry library.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BASE_SIDE_DEG = 0.0025  # side of a resolution-10 cell, degrees
@@ -36,3 +38,13 @@ def parent_cell(cell: Column, res: int) -> Column:
     row = F.call_function("shiftright", F.get(parts, 1).cast("bigint"), shift)
     col = F.call_function("shiftright", F.get(parts, 2).cast("bigint"), shift)
     return F.when(cell.isNotNull() & (shift >= 0), F.concat_ws("_", F.lit(str(res)), row, col))
+
+
+def rollup_cells(
+    df: DataFrame, cell: str, resolutions: Sequence[int], parent: Callable[[Column, int], Column] = parent_cell
+) -> DataFrame:
+    """Adds the coarser cells of ``cell`` as ``{cell}_{resolution}``; NULL stays NULL.
+
+    ``parent`` belongs to the grid of the ids, such as :func:`pelikan.functions.h3.parent`.
+    """
+    return df.withColumns({f"{cell}_{r}": parent(F.col(cell), r) for r in resolutions})

@@ -307,6 +307,25 @@ def tourism_facts_job(spark: SparkSession, tables: str, execute_month: str = "20
     return read_facts(spark, path, execute_month)
 
 
+def write_month(spark: SparkSession, tables: str, run: ResumableRun, execute_month: str, unit: str = "") -> tuple[str, str]:
+    """Writes the month's trips and tourism facts unless ``run`` already has; gives the paths of both tables.
+
+    Trips cover the month and the five before it.  ``unit`` names the month within the run.
+    """
+    start, end = dates.add_months(execute_month + "-01", -5), dates.month_end(execute_month + "-01")
+    write_rolling_ue(spark, tables, start[:7], execute_month)
+    trips_path = write_trips(spark, tables, start, end, force=not run.done(f"{unit}trips"), name="monthly_trips")
+    run.finish(f"{unit}trips")
+    if not run.done(f"{unit}tourism"):
+        write_tourism_facts(spark, tables, read_trips(spark, trips_path, execute_month), execute_month, "monthly_tourism_facts")
+        run.finish(f"{unit}tourism")
+    return trips_path, _path(spark, tables, "monthly_tourism_facts")
+
+
+def _run_inputs(spark: SparkSession, tables: str) -> str:
+    return input_state(*(_t(spark, tables, t) for t in ("pings", "resident_stays", "cell_map")))
+
+
 def monthly_mobility_run_job(spark: SparkSession, tables: str, execute_month: str = "2024-06") -> DataFrame:
     """Monthly entry point: anchors, rolling usual environment, trips and tourism facts for one month.
 
@@ -314,16 +333,26 @@ def monthly_mobility_run_job(spark: SparkSession, tables: str, execute_month: st
     stopped goes on at its first unfinished stage if its input is still the
     same; a run after one that ended replaces this month's partitions.
     """
-    start = dates.add_months(execute_month + "-01", -5)
-    end = dates.month_end(execute_month + "-01")
-    inputs = input_state(*(_t(spark, tables, t) for t in ("pings", "resident_stays", "cell_map")))
-    run = ResumableRun(spark, _path(spark, tables, "monthly_mobility_run"), execute_month, inputs)
-    write_rolling_ue(spark, tables, start[:7], execute_month)
-    trips_path = write_trips(spark, tables, start, end, force=not run.done("trips"), name="monthly_trips")
-    run.finish("trips")
-    facts_path = _path(spark, tables, "monthly_tourism_facts")
-    if not run.done("tourism"):
-        write_tourism_facts(spark, tables, read_trips(spark, trips_path, execute_month), execute_month, "monthly_tourism_facts")
-        run.finish("tourism")
+    run = ResumableRun(spark, _path(spark, tables, "monthly_mobility_run"), execute_month, _run_inputs(spark, tables))
+    _, facts_path = write_month(spark, tables, run, execute_month)
     run.end()
     return read_facts(spark, facts_path, execute_month)
+
+
+def mobility_backfill_job(spark: SparkSession, tables: str, first: str = "2024-01", last: str = "2024-06") -> DataFrame:
+    """Builds every month from ``first`` to ``last`` as the monthly run does, and reports what each one covers.
+
+    Months are written one by one and don't depend on each other.  A backfill
+    that was stopped goes on at its first unfinished month; one that ended is
+    done anew when called again and replaces the range's months only.
+    """
+    months = dates.months(first, last)
+    run = ResumableRun(spark, _path(spark, tables, "mobility_backfill"), f"{first} {last}", _run_inputs(spark, tables))
+    write_rolling_ue(spark, tables, dates.add_months(first + "-01", -5)[:7], last)  # for all months in one plan
+    for month in months:
+        trips_path, facts_path = write_month(spark, tables, run, month, f"{month} ")
+    run.end()
+    written = F.col("execute_month").isin(months)
+    trips = read_back(spark, trips_path, TRIP_SCHEMA).where(written)
+    facts = read_back(spark, facts_path, FACT_SCHEMA).where(written)
+    return TR.month_coverage(trips, facts, months)

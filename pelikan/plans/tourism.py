@@ -279,3 +279,19 @@ def tourism_facts(circular: DataFrame, cell_map: DataFrame, execute_month: str)
         "execute_month": F.lit(execute_month),
     })
     return f.where(F.col("event_month") == label).select(*FACT_COLUMNS)
+
+
+def month_coverage(trips: DataFrame, facts: DataFrame, months: list[str]) -> DataFrame:
+    """What the written months hold of themselves: rows, subscribers, trips and visits; zeros where nothing counts.
+
+    A month's tables also hold the months before it; only rows of the month that they were written for count.
+    """
+    labels = F.create_map(*[F.lit(x) for m in months for x in (m, month_label_of(m))])
+    own = F.col("event_month") == labels[F.col("execute_month")]
+    trip, visit = F.struct("msisdn", "move_trip"), F.struct("msisdn", "move_trip", "move_visit")
+    count = lambda df, name, **more: df.where(own).groupBy(F.col("execute_month").alias("month")).agg(
+        F.count(F.lit(1)).alias(f"{name}_rows"), F.count_distinct("msisdn").alias(f"{name}_subscribers"), *[F.count_distinct(c).alias(n) for n, c in more.items()]
+    )
+    wanted = trips.sparkSession.createDataFrame([(m,) for m in months], "month string")
+    both = wanted.join(count(trips, "trip", trips=trip), "month", "left").join(count(facts, "visit", visit_trips=trip, visits=visit), "month", "left")
+    return both.fillna(0)

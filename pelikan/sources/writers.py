@@ -115,13 +115,17 @@ _PROGRESS = "unit string, state string, at timestamp"
 
 
 def input_state(*tables: DataFrame) -> str:
-    """A fingerprint of the files behind ``tables``; it changes when files arrive, go or are rewritten."""
-    files = [
-        t.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        .agg(F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(20,0)"))).first()[0]
-        for t in tables
-    ]
-    return "/".join(str(f) for f in files)
+    """A fingerprint of the files behind ``tables``; it changes when files arrive, go or are rewritten.
+
+    Only the files' names, sizes and times are read, never their rows.
+    """
+    states = []
+    for table in tables:
+        files = table.inputFiles()
+        listed = table.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(files) if files else None
+        state = listed and listed.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+        states.append(str(state))
+    return "/".join(states)
 
 
 def unit_states(spark: SparkSession, path: str) -> dict[str, str]:
