@@ -40,6 +40,26 @@ def fallback_lookup(primary: DataFrame, fallback: DataFrame, key: str, cols: Seq
     )
 
 
+def matches_of(lookup: DataFrame, keys: Sequence[str], on_duplicate: str = "fanout") -> DataFrame:
+    """A lookup of distinct rows, ready to be joined on ``keys``, with several rows of a key treated as asked.
+
+    ``fanout`` keeps them all, so a joined row appears once for each; ``pick``
+    keeps the smallest; ``error`` fails the query, naming the key.  Rows whose
+    key is NULL never match and are never an error.
+    """
+    if on_duplicate == "fanout":
+        return lookup
+    if on_duplicate not in ("pick", "error"):
+        raise ValueError(f"on_duplicate is 'fanout', 'pick' or 'error', not {on_duplicate!r}")
+    rest = [c for c in lookup.columns if c not in keys]
+    row = F.min(F.struct(*rest))
+    if on_duplicate == "error":
+        known = F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False)) == F.lit(False)
+        name = F.concat(F.lit("several matches for "), F.to_json(F.struct(*keys)))
+        row = F.when((F.count(F.lit(1)) > 1) & known, F.raise_error(name)).otherwise(row)
+    return lookup.groupBy(*keys).agg(row.alias("_row")).select(*[c if c in keys else F.col("_row")[c].alias(c) for c in lookup.columns])
+
+
 def keep_greatest(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Rows whose ``col`` equals the greatest value of their group; ties all stay."""
     w = Window.partitionBy(*keys)

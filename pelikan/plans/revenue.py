@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ from pelikan.functions.revenue_fields import (
     order_epoch_seconds,
 )
 from pelikan.operators.ledger import LEDGER_PARTITIONS, LEDGER_SCHEMA, ledger_rows
-from pelikan.operators.relational import fallback_lookup, in_catalog, keep_greatest, not_in_catalog
+from pelikan.operators.relational import fallback_lookup, in_catalog, keep_greatest, matches_of, not_in_catalog, union_feeds
 from pelikan.plans import dates
 from pelikan.session import tables_dir
 from pelikan.types import schema_of
@@ -43,6 +42,7 @@ from pelikan.sources.writers import (
     input_state,
     read_back,
     replace_partition,
+    replace_slices,
 )
 
 DEFAULT_RUN_DATE = "2024-06-05"
@@ -97,10 +97,33 @@ def active_catalog_keys(catalog: DataFrame, event_date: str) -> DataFrame:
 # --------------------------------------------------------------------------- usage sources
 
 
+def _charging_feed(charging: DataFrame, run_date: str) -> DataFrame:
+    return charging.where((F.col("event_date") == dates.event_date(run_date)) & (F.col("pre_post_flag") == 1))
+
+
+def _quota_feed(data_usage: DataFrame, run_date: str) -> DataFrame:
+    return data_usage.where(
+        (F.col("event_date") == dates.event_date(run_date))
+        & (F.col("pre_post_flag") == 1)
+        & (F.substring("quota_extended_attribute", 19, 2) == "00")
+        & F.col("trigger_type").isin(DATA_TRIGGER_TYPES)
+    )
+
+
+def _pay_per_use_feed(billed: DataFrame, catalog: DataFrame, run_date: str) -> DataFrame:
+    e = dates.event_date(run_date)
+    feed = billed.where(
+        (F.col("event_date") == e)
+        & (F.col("pre_post_flag") == "1")
+        & _not_phonebook_backup(F.col("l3_name"))
+        & ~F.col("source").isin(EXCLUDED_PAYU_SOURCES)
+    )
+    return not_in_catalog(feed, F.substring("pack_id", 1, 8), active_catalog_keys(catalog, e), "product_key")
+
+
 def revenue_charging(charging: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Prepaid usage-charging revenue of E as ledger rows with source CHG."""
-    e = dates.event_date(run_date)
-    feed = charging.where((F.col("event_date") == e) & (F.col("pre_post_flag") == 1))
+    feed = _charging_feed(charging, run_date)
     dims = {
         **_by_name([
             "trx_date", "transaction_id", "subs_id", "msisdn", "price_plan_id", "brand", "cust_type_desc",
@@ -126,13 +149,7 @@ def revenue_charging(charging: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> D
 
 def revenue_data_usage(data_usage: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Prepaid data-quota revenue of E: each record is seized (UPCC-SEIZED) or used (UPCC_USAGE) quota."""
-    e = dates.event_date(run_date)
-    feed = data_usage.where(
-        (F.col("event_date") == e)
-        & (F.col("pre_post_flag") == 1)
-        & (F.substring("quota_extended_attribute", 19, 2) == "00")
-        & F.col("trigger_type").isin(DATA_TRIGGER_TYPES)
-    )
+    feed = _quota_feed(data_usage, run_date)
     dims = {
         **_by_name([
             "trx_date", "subs_id", "msisdn", "price_plan_id", "brand", "cust_type_desc", "cust_subtype_desc",
@@ -188,14 +205,7 @@ def _billed_dims() -> dict[str, Column]:
 
 def revenue_pay_per_use(billed: DataFrame, catalog: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Prepaid pay-per-use revenue of E: billed rows whose product is not in the active catalog (PAYU)."""
-    e = dates.event_date(run_date)
-    feed = billed.where(
-        (F.col("event_date") == e)
-        & (F.col("pre_post_flag") == "1")
-        & _not_phonebook_backup(F.col("l3_name"))
-        & ~F.col("source").isin(EXCLUDED_PAYU_SOURCES)
-    )
-    feed = not_in_catalog(feed, F.substring("pack_id", 1, 8), active_catalog_keys(catalog, e), "product_key")
+    feed = _pay_per_use_feed(billed, catalog, run_date)
     measures = {
         "rev_per_usage": F.sum("rev"),
         "dur": F.sum("dur"),
@@ -210,9 +220,9 @@ def revenue_digital_net(
 ) -> DataFrame:
     """Net revenue of catalogued digital services of E not booked by another source (WISDOM-NBP).
 
-    ``booked`` holds ledger rows of the usage sources (CHG, UPCC-SEIZED,
-    UPCC_USAGE, PAYU) for the same day; their ``sigma_business_id`` values
-    exclude products already recognised.
+    ``booked`` has the ``sigma_business_id`` of what the usage sources (CHG,
+    UPCC-SEIZED, UPCC_USAGE, PAYU) recognise on the same day, such as their
+    ledger rows; these products are left out.
     """
     e = dates.event_date(run_date)
     feed = billed.where(
@@ -265,16 +275,17 @@ def classify_allowance(alloc: DataFrame) -> DataFrame:
     )
 
 
-def subscriber_location(cells: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def subscriber_location(cells: DataFrame, run_date: str = DEFAULT_RUN_DATE, on_duplicate: str = "fanout") -> DataFrame:
     """Each subscriber's charging location for E, from E's snapshot, else the previous month's.
 
     In each snapshot the rows with the greatest ``lacci_id`` (text order)
-    win, ties kept; the two snapshots are merged column by column.
+    win; the two snapshots are merged column by column.  ``on_duplicate`` says
+    what becomes of ties (see :func:`pelikan.operators.relational.matches_of`).
     """
 
     def snapshot(day: str) -> DataFrame:
         rows = cells.where(F.col("event_date") == day).select(*LOCATION_COLUMNS).distinct()
-        return keep_greatest(rows, ["msisdn"], "lacci_id")
+        return matches_of(keep_greatest(rows, ["msisdn"], "lacci_id"), ["msisdn"], on_duplicate)
 
     daily = snapshot(dates.event_date(run_date))
     monthly = snapshot(dates.previous_month_start(run_date))
@@ -365,12 +376,14 @@ def revenue_breakage(
     rates: DataFrame,
     run_date: str = DEFAULT_RUN_DATE,
     rates_as_of: str | None = None,
+    on_duplicate: str = "fanout",
 ) -> DataFrame:
     """Breakage revenue of E: staged breakage (BREAKAGE) plus reversed seized quota bought this
     month (BREAKAGE-SEIZED), both scaled by the allocation rate, as separate ledger rows.
 
     ``staged`` holds :func:`stage_breakage` rows; ``usage_ledger`` holds the
     day's seized-quota ledger rows (UPCC-SEIZED, and SEIZED where present).
+    ``on_duplicate`` says what becomes of subscribers with several plans.
     """
     e = dates.event_date(run_date)
     amount_type = "decimal(28,15)"
@@ -405,7 +418,7 @@ def revenue_breakage(
         .select("msisdn", "offer_id")
         .distinct()
     )
-    arms = arms.join(offers, "msisdn", "left")
+    arms = arms.join(matches_of(offers, ["msisdn"], on_duplicate), "msisdn", "left")
     dims = {
         **_by_name([
             "trx_date", "transaction_id", "msisdn", "brand", "cust_type_desc", "cust_subtype_desc",
@@ -606,26 +619,28 @@ def order_offers(feeds: dict[str, DataFrame], run_date: str = DEFAULT_RUN_DATE)
 
 
 def revenue_non_usage(
-    staged: DataFrame, plans: DataFrame | None, offers: DataFrame | None, run_date: str = DEFAULT_RUN_DATE
+    staged: DataFrame, plans: DataFrame | None, offers: DataFrame | None, run_date: str = DEFAULT_RUN_DATE,
+    on_duplicate: str = "fanout",
 ) -> DataFrame:
     """Non-usage bundle revenue of E (WISDOM) from :func:`stage_non_usage` rows.
 
     Postpaid-brand rows are left out (a NULL brand stays).  The price plan
     comes from the plan snapshot (msisdn → provider_id) and otherwise from
     order offers matched on the first 32 characters of the transaction id.
-    Several matches fan out.  trx counts distinct transactions.
+    ``on_duplicate`` says what becomes of several matches.  trx counts distinct
+    transactions.
     """
     e = dates.event_date(run_date)
     s = staged.where((F.col("event_date") == e) & ~F.lower("brand").eqNullSafe(POSTPAID_BRAND))
     s = s.withColumn("_order_key", F.substring("transaction_id", 1, 32))
     if plans is not None:
         p = plans.where(F.col("event_date") == e).select("msisdn", F.col("provider_id").cast("string").alias("_plan")).distinct()
-        s = s.join(p, "msisdn", "left")
+        s = s.join(matches_of(p, ["msisdn"], on_duplicate), "msisdn", "left")
     else:
         s = s.withColumn("_plan", F.lit(None).cast("string"))
     if offers is not None:
         o = offers.select(F.col("order_id").alias("_order_key"), F.col("offer_id").alias("_offer")).distinct()
-        s = s.join(o, "_order_key", "left")
+        s = s.join(matches_of(o, ["_order_key"], on_duplicate), "_order_key", "left")
     else:
         s = s.withColumn("_offer", F.lit(None).cast("string"))
     dims = {
@@ -675,14 +690,13 @@ def revenue_pay_per_use_job(spark: SparkSession, tables: str, run_date: str = DE
 
 
 def revenue_digital_net_job(spark: SparkSession, tables: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
-    booked = (
-        revenue_charging_job(spark, tables, run_date)
-        .unionByName(revenue_data_usage_job(spark, tables, run_date))
-        .unionByName(revenue_pay_per_use_job(spark, tables, run_date))
-    )
-    return revenue_digital_net(
-        _t(spark, tables, "billed_revenue"), _t(spark, tables, "product_catalog"), booked, run_date
-    )
+    billed, catalog = _t(spark, tables, "billed_revenue"), _t(spark, tables, "product_catalog")
+    booked = [  # product ids alone, not the sources' whole ledgers
+        _charging_feed(_t(spark, tables, "charging"), run_date).select("sigma_business_id"),
+        _quota_feed(_t(spark, tables, "data_usage"), run_date).select("sigma_business_id"),
+        _pay_per_use_feed(billed, catalog, run_date).select(F.col("content_id").alias("sigma_business_id")),
+    ]
+    return revenue_digital_net(billed, catalog, union_feeds(*booked), run_date)
 
 
 def subscriber_location_job(spark: SparkSession, tables: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -798,9 +812,10 @@ def revenue_accrual_job(spark: SparkSession, tables: str, run_date: str = DEFAUL
     return revenue_accrual(_t(spark, tables, "accruals"), run_date)
 
 
-def _write_slice(df: DataFrame, path: str, run_date: str, source: str) -> None:
-    static = {"load_date": run_date, "event_date": dates.event_date(run_date), "source": source}
-    replace_partition(df.where(F.col("source") == source), path, static)
+def _write_sources(df: DataFrame, path: str, run_date: str, *sources: str) -> None:
+    """Replaces the day's slices of ``sources`` with the rows of ``df``, which is computed once."""
+    day = {"load_date": run_date, "event_date": dates.event_date(run_date)}
+    replace_slices(df, path, LEDGER_PARTITIONS, [day | {"source": s} for s in sources])
 
 
 def write_daily_ledger(spark: SparkSession, tables: str, run_date: str, path: str) -> None:
@@ -812,13 +827,9 @@ def write_daily_ledger(spark: SparkSession, tables: str, run_date: str, path: st
     cleared, so the table holds one copy of each slice.
     """
     e = dates.event_date(run_date)
-    _write_slice(revenue_charging_job(spark, tables, run_date), path, run_date, "CHG")
-    # both data-quota slices come from one aggregation of the largest revenue feed: keep it for the second write
-    quota = revenue_data_usage_job(spark, tables, run_date).persist(StorageLevel.MEMORY_AND_DISK)
-    for source in ("UPCC-SEIZED", "UPCC_USAGE"):
-        _write_slice(quota, path, run_date, source)
-    quota.unpersist()
-    _write_slice(revenue_pay_per_use_job(spark, tables, run_date), path, run_date, "PAYU")
+    _write_sources(revenue_charging_job(spark, tables, run_date), path, run_date, "CHG")
+    _write_sources(revenue_data_usage_job(spark, tables, run_date), path, run_date, "UPCC-SEIZED", "UPCC_USAGE")
+    _write_sources(revenue_pay_per_use_job(spark, tables, run_date), path, run_date, "PAYU")
 
     written = read_back(spark, path, LEDGER_SCHEMA).where(
         (F.col("load_date") == run_date) & (F.col("event_date") == e)
@@ -827,13 +838,12 @@ def write_daily_ledger(spark: SparkSession, tables: str, run_date: str, path: st
     nbp = revenue_digital_net(
         _t(spark, tables, "billed_revenue"), _t(spark, tables, "product_catalog"), booked, run_date
     )
-    _write_slice(nbp, path, run_date, "WISDOM-NBP")
+    _write_sources(nbp, path, run_date, "WISDOM-NBP")
 
     staged = stage_breakage_job(spark, tables, run_date)
     seized = written.where(F.col("source") == "UPCC-SEIZED")
     brk = revenue_breakage(staged, seized, _t(spark, tables, "billed_revenue"), _t(spark, tables, "breakage_rates"), run_date)
-    for source in ("BREAKAGE", "BREAKAGE-SEIZED"):
-        _write_slice(brk, path, run_date, source)
+    _write_sources(brk, path, run_date, "BREAKAGE", "BREAKAGE-SEIZED")
 
     stale = existing_partitions(
         spark, path, LEDGER_SCHEMA, ["load_date", "source"],

@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -69,6 +71,21 @@ def overwrite_partitions(df: DataFrame, path: str, by: Iterable[str], max_record
     )
 
 
+def replace_slices(df: DataFrame, path: str, by: Sequence[str], slices: Sequence[Mapping[str, str]]) -> None:
+    """Replaces several partitions in one write; ``slices`` gives each one's values of the columns ``by``.
+
+    ``df`` is computed once.  Its rows are counted on the way, so partitions
+    that got none are emptied too; rows of other partitions are not written.
+    """
+    inside = [reduce(and_, [F.col(c) == F.lit(s[c]) for c in by]) for s in slices]
+    counted = Observation()
+    rows = df.where(reduce(or_, inside)).observe(counted, *[F.count_if(c).alias(str(i)) for i, c in enumerate(inside)])
+    overwrite_partitions(rows, path, by)
+    for i, static in enumerate(slices):
+        if not counted.get[str(i)]:
+            clear_partition(df.sparkSession, path, static, df.schema)
+
+
 def append_partitions(df: DataFrame, path: str, by: Iterable[str], max_records_per_file: int = 5_000_000) -> None:
     """Appends partitioned, Snappy-compressed output with a bounded file count."""
     by = list(by)
