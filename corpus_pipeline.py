@@ -40,10 +40,16 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate class; of repeated rows one stays."""
-    copies = near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    nameless = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return docs.join(copies, "doc_id", "left_anti").withColumn("_text", nameless).dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    """Keeps the document with the smallest id of each near-duplicate class; of equal rows one stays.
+
+    Rows are told apart by their id and text together, so ids that repeat or
+    are missing cost no document.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

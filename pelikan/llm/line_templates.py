@@ -8,8 +8,10 @@ field too, and lines that agree in the rest have one template.
 A template is boilerplate if several texts hold it beside different content.
 Copies of a document also share their lines, but the rest of the text too, so
 they are left whole for duplicate removal.  What tells contents apart is the
-leaf of a text's longest other line, which small edits seldom move.  One text keeps each
-template.  Everything runs as built-in DataFrame functions.
+leaf of a text's longest other line, which small edits seldom move.  Lines that
+recur themselves, such as a header and a footer, say nothing about a text that
+has enough lines of its own.  One text keeps each template.  Everything runs as
+built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -24,8 +26,11 @@ from pelikan.sources.tables import read_table
 DEPTH = 3
 #: Shorter lines are never boilerplate.
 MIN_TOKENS = 3
-#: Texts that must hold a template, and the share of them that must differ in the rest.
-MIN_TEXTS, MIN_CONTENTS = 3, 0.5
+#: Different contents that a template must stand beside, and their least share of the texts that hold it:
+#: an edit that moves the longest line makes a few of many near copies look like other contents.
+MIN_TEXTS, MIN_CONTENTS = 3, 0.1
+#: Share of a text that must not recur for its content to be told by that alone; with less, texts are near copies.
+OWN_SHARE = 0.2
 #: Tokens that must be constant in a template with variable words: so many, and this share.
 MIN_CONSTANT, CONSTANT_SHARE = 5, 0.7
 
@@ -37,22 +42,34 @@ def _tokens(line: Column) -> Column:
 
 
 def _tree_lines(texts: DataFrame) -> DataFrame:
-    """Every line's place, template key, leaf, tokens, and the leaf of the longest other line."""
+    """Every line's place, template key, leaf and number of tokens; blank lines have no token."""
     tokens = texts.select("doc", F.transform(F.split("text", "\n"), _tokens).alias("tokens"))
     keyed = tokens.select(
         "doc",
         F.transform("tokens", lambda t: F.xxhash64(t)).alias("keys"),
         F.transform("tokens", lambda t: F.xxhash64(F.size(t), F.slice(t, 1, DEPTH))).alias("leaves"),
-        F.transform("tokens", lambda t: F.size(t)).alias("sizes"),
+        F.transform("tokens", lambda t: F.when(F.get(t, F.lit(0)) == "", 0).otherwise(F.size(t))).alias("sizes"),
     )
-    both = F.transform(F.arrays_zip("sizes", "leaves"), lambda x: F.struct(x["sizes"].alias("size"), x["leaves"].alias("leaf")))
-    keyed = keyed.withColumn("longest", F.slice(F.sort_array(both, asc=False), 1, 2))
-    first, second = (F.get("longest", F.lit(i))["leaf"] for i in (0, 1))
-    line = lambda k, i: F.struct(
-        i.alias("at"), k.alias("key"), F.get("leaves", i).alias("leaf"), F.get("sizes", i).alias("tokens"),
-        F.coalesce(F.when(F.get("leaves", i) == first, second).otherwise(first), F.lit(0)).alias("beside"),
+    line = lambda k, i: F.struct(i.alias("at"), k.alias("key"), F.get("leaves", i).alias("leaf"), F.get("sizes", i).alias("tokens"))
+    return keyed.select("doc", F.inline(F.transform("keys", line))).where("tokens > 0")
+
+
+def _beside_content(lines: DataFrame) -> DataFrame:
+    """Lines that can be boilerplate, with the leaf of the longest other line that tells the text's content."""
+    common = lines.select("key", "doc").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= MIN_TEXTS)
+    own, line = F.col("texts").isNull(), F.struct("tokens", "leaf")
+    longest = lambda c: F.slice(F.sort_array(F.collect_set(c), asc=False), 1, 2)
+    contents = (
+        lines.join(common, "key", "left").groupBy("doc")
+        .agg(
+            (F.sum(F.when(own, F.col("tokens")).otherwise(0)) >= F.sum("tokens") * OWN_SHARE).alias("enough"),
+            longest(F.when(own, line)).alias("own"), longest(line).alias("all"),
+        )
+        .select("doc", F.when(F.col("enough"), F.col("own")).otherwise(F.col("all")).alias("longest"))
     )
-    return keyed.select("doc", F.inline(F.transform("keys", line))).where(F.col("tokens") >= MIN_TOKENS)
+    first, second = (F.get("longest", F.lit(i))["leaf"] for i in (0, 1))
+    beside = F.coalesce(F.when(F.col("leaf") == first, second).otherwise(first), F.lit(0))
+    return lines.where(F.col("tokens") >= MIN_TOKENS).join(contents, "doc").select(*lines.columns, beside.alias("beside"))
 
 
 def _recurring(lines: DataFrame, key: str) -> DataFrame:
@@ -62,7 +79,7 @@ def _recurring(lines: DataFrame, key: str) -> DataFrame:
     return (
         places.groupBy(key)
         .agg(F.sum("texts").alias("texts"), F.count(F.lit(1)).alias("places"), F.min("keeper").alias("keeper"))
-        .where((F.col("texts") >= MIN_TEXTS) & (F.col("places") >= F.col("texts") * MIN_CONTENTS))
+        .where((F.col("places") >= MIN_TEXTS) & (F.col("places") >= F.col("texts") * MIN_CONTENTS))
         .select(key, "keeper")
     )
 
@@ -100,7 +117,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     tokens are kept.
     """
     texts = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), F.col(text).cast("string").alias("text"))
-    lines = cut_lineage(_tree_lines(texts))
+    lines = cut_lineage(_beside_content(cut_lineage(_tree_lines(texts))))
     recurring = cut_lineage(_recurring(lines, "key"))
     dropped = lines.join(recurring, "key").where(F.col("doc") != F.col("keeper")).select("doc", "at")
     rest = lines.where(F.col("tokens") > MIN_CONSTANT).join(recurring, "key", "left_anti")
