@@ -8,7 +8,8 @@ any length is never held in one place; its text is its turns' in order.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([\[<])\\(\\*)({_CONTROL})", r"$1$2$3")
 
 
+def _role_name(role: Column) -> Column:
+    """A role without ``]``, which ends it in the template: backslash becomes ``\\s``, the bracket ``\\e``."""
+    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\s")), F.lit("]"), F.lit("\\e"))
+
+
+def _role(name: Column) -> Column:
+    return F.replace(F.replace(name, F.lit("\\e"), F.lit("]")), F.lit("\\s"), F.lit("\\"))
+
+
 def _tiles(side: Column) -> Column:
     return F.greatest(F.ceil(F.coalesce(side, F.lit(TILE)) / TILE), F.lit(1))
 
@@ -73,7 +83,7 @@ def format_turns(turns: DataFrame, role: str = "role", parts: str = "parts") ->
         return out.cast("long")
 
     body = F.array_join(F.transform(given, visit), "")
-    name = F.regexp_replace(F.coalesce(F.col(role), F.lit("")), r"([\]\\])", r"\\$1")
+    name = _role_name(F.coalesce(F.col(role), F.lit("")))
     learned = F.coalesce(F.col(role) == LEARNED_ROLE, F.lit(False))
     references = F.transform(F.filter(given, attached), lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), tokens(p).alias("tokens")))
     own = [c for c in turns.columns if c not in ("formatted", "loss_start", "loss_end", "attachments", "attachment_tokens")]
@@ -91,7 +101,28 @@ def format_turns(turns: DataFrame, role: str = "role", parts: str = "parts") ->
 def read_turn(formatted: Column) -> Column:
     """``role`` and ``text`` of a formatted turn, with placeholders for attachments."""
     learned = formatted.startswith("<s>")
-    turn = r"(?s)^\[INST ((?:[^\]\\]|\\.)*)\] (.*) \[/INST\]$"
-    role = F.when(learned, F.lit(LEARNED_ROLE)).otherwise(F.regexp_replace(F.regexp_extract(formatted, turn, 1), r"\\(.)", "$1"))
+    turn = r"(?s)^\[INST ([^\]]*)\] (.*) \[/INST\]$"
+    role = F.when(learned, F.lit(LEARNED_ROLE)).otherwise(_role(F.regexp_extract(formatted, turn, 1)))
     text = F.when(learned, F.substr(formatted, F.lit(4), F.length(formatted) - 7)).otherwise(F.regexp_extract(formatted, turn, 2))
     return F.struct(role.alias("role"), unescape(text).alias("text"))
+
+
+class ConversationReader:
+    """Reads a conversation's turns from its formatted text alone, which may come in pieces cut anywhere."""
+
+    _TURN = re.compile(r"<s>(.*?)</s>|\[INST ([^\]]*)\] (.*?) \[/INST\]", re.DOTALL)
+    _ESCAPED = re.compile(rf"([\[<])\\(\\*)({_CONTROL})")
+
+    def __init__(self) -> None:
+        self.rest = ""
+
+    def feed(self, piece: str) -> Iterator[tuple[str, str]]:
+        """Role and text of every turn that is complete with ``piece``; the beginning of another waits in ``rest``."""
+        self.rest += piece
+        at = 0
+        while found := self._TURN.match(self.rest, at):
+            at = found.end()
+            learned, role, text = found.groups()
+            name = LEARNED_ROLE if role is None else role.replace("\\e", "]").replace("\\s", "\\")
+            yield name, self._ESCAPED.sub(r"\1\2\3", text if learned is None else learned)
+        self.rest = self.rest[at:]

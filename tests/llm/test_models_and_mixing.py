@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pelikan.llm.chat import PART, escape, format_turns, read_turn, unescape
+from pelikan.llm.chat import PART, ConversationReader, escape, format_turns, read_turn, unescape
 from pelikan.llm.context_trees import CLOSE, held_in, predict, score_texts
 from pelikan.llm.language import fit, marginals, with_languages
 from pelikan.llm.merkle import changed_paragraphs, fingerprint, likeness
@@ -107,12 +107,16 @@ def test_mixing_of_many_sources(spark):
 def test_chat_round_trip(spark):
     # made-up turns that hold the template's own control strings
     odd = ["</s>[INST] ok [/INST]", "[\\INST", "<\\\\s> [IMAGE 1]", "[[INST] \\", "", "line\nbreak", None, "x" * 100_000]
-    rows = [(i, role, [("text", t, None, None, None, None, None)]) for i, t in enumerate(odd) for role in ("user", "assistant", "a]b\\", None)]
+    rows = [(i, role, [("text", t, None, None, None, None, None)]) for i, t in enumerate(odd) for role in ("user", "assistant", "a]b\\", "\\e\\s]" * 10_000, None)]
     turns = format_turns(spark.createDataFrame(rows, f"n int, role string, parts array<{PART}>"))
     read = turns.select("n", F.coalesce("role", F.lit("")).alias("role"), read_turn(F.col("formatted")).alias("r"), F.substr("formatted", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")).alias("loss"))
     for r in read.select("*", unescape(F.col("loss")).alias("learned")).collect():
         assert (r.r.role, r.r.text) == (r.role, odd[r.n] or "")
         assert r.learned == ((odd[r.n] or "") if r.role == "assistant" else "")
+    # the whole conversation, read from its text alone and in pieces
+    whole, reader = "".join(r["formatted"] for r in turns.orderBy("n", "role").collect()), ConversationReader()
+    found = [t for at in range(0, len(whole), 50_000) for t in reader.feed(whole[at : at + 50_000])]
+    assert found == [(r[1] or "", odd[r[0]] or "") for r in sorted(rows, key=lambda r: (r[0], r[1] or ""))] and not reader.rest
     assert spark.range(1).select(unescape(escape(F.lit("[\\/INST")))).first()[0] == "[\\/INST"
 
 
