@@ -16,10 +16,13 @@ built-in DataFrame functions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelikan.operators.lineage import cut_lineage
+from pelikan.session import shared_dir
 from pelikan.sources.tables import read_table
 
 #: Leading tokens that lead to a leaf.
@@ -56,20 +59,23 @@ def _tree_lines(texts: DataFrame) -> DataFrame:
 
 def _beside_content(lines: DataFrame) -> DataFrame:
     """Lines that can be boilerplate, with the leaf of the longest other line that tells the text's content."""
-    common = lines.select("key", "doc").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= MIN_TEXTS)
-    own, line = F.col("texts").isNull(), F.struct("tokens", "leaf")
-    longest = lambda c: F.slice(F.sort_array(F.collect_set(c), asc=False), 1, 2)
-    contents = (
-        lines.join(common, "key", "left").groupBy("doc")
-        .agg(
-            (F.sum(F.when(own, F.col("tokens")).otherwise(0)) >= F.sum("tokens") * OWN_SHARE).alias("enough"),
-            longest(F.when(own, line)).alias("own"), longest(line).alias("all"),
-        )
-        .select("doc", F.when(F.col("enough"), F.col("own")).otherwise(F.col("all")).alias("longest"))
-    )
+    common = lines.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a <> b").select("key", F.lit(True).alias("common"))
+    line = F.struct("at", "key", "leaf", "tokens", F.col("common").isNull().alias("own"))
+    texts = lines.join(common, "key", "left").groupBy("doc").agg(F.collect_set(line).alias("lines"))  # copies of a text count once
+    own, total = F.filter("lines", lambda x: x["own"]), lambda found: F.aggregate(found, F.lit(0), lambda n, x: n + x["tokens"])
+    sizes = lambda found: F.array_distinct(F.transform(found, lambda x: F.struct(x["tokens"].alias("tokens"), x["leaf"].alias("leaf"))))
+    telling = F.when(total(own) >= total(F.col("lines")) * OWN_SHARE, own).otherwise(F.col("lines"))
+    contents = texts.select("doc", "lines", F.slice(F.sort_array(sizes(telling), asc=False), 1, 2).alias("longest"))
     first, second = (F.get("longest", F.lit(i))["leaf"] for i in (0, 1))
     beside = F.coalesce(F.when(F.col("leaf") == first, second).otherwise(first), F.lit(0))
-    return lines.where(F.col("tokens") >= MIN_TOKENS).join(contents, "doc").select(*lines.columns, beside.alias("beside"))
+    return contents.select("doc", "longest", F.inline("lines")).where(F.col("tokens") >= MIN_TOKENS).select(*lines.columns, beside.alias("beside"))
+
+
+def _written(lines: DataFrame) -> DataFrame:
+    """Lines as a table in the shared folder, which takes half the room of a checkpoint."""
+    path = f"{shared_dir(lines.sparkSession)}/lines-{uuid.uuid4().hex}"
+    lines.write.parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
 
 
 def _recurring(lines: DataFrame, key: str) -> DataFrame:
@@ -117,7 +123,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     tokens are kept.
     """
     texts = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), F.col(text).cast("string").alias("text"))
-    lines = cut_lineage(_beside_content(cut_lineage(_tree_lines(texts))))
+    lines = _written(_beside_content(_written(_tree_lines(texts))))
     recurring = cut_lineage(_recurring(lines, "key"))
     dropped = lines.join(recurring, "key").where(F.col("doc") != F.col("keeper")).select("doc", "at")
     rest = lines.where(F.col("tokens") > MIN_CONSTANT).join(recurring, "key", "left_anti")
