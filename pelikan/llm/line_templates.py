@@ -58,7 +58,10 @@ def _tree_lines(texts: DataFrame) -> DataFrame:
 
 
 def _beside_content(lines: DataFrame) -> DataFrame:
-    """Lines that can be boilerplate, with the leaf of the longest other line that tells the text's content."""
+    """Lines that can be boilerplate, with the leaf of the longest other line that tells the text's content.
+
+    A line is the text's ``own`` if no other text has its template.
+    """
     common = lines.groupBy("key").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a <> b").select("key", F.lit(True).alias("common"))
     line = F.struct("at", "key", "leaf", "tokens", F.col("common").isNull().alias("own"))
     texts = lines.join(common, "key", "left").groupBy("doc").agg(F.collect_set(line).alias("lines"))  # copies of a text count once
@@ -68,7 +71,7 @@ def _beside_content(lines: DataFrame) -> DataFrame:
     contents = texts.select("doc", "lines", F.slice(F.sort_array(sizes(telling), asc=False), 1, 2).alias("longest"))
     first, second = (F.get("longest", F.lit(i))["leaf"] for i in (0, 1))
     beside = F.coalesce(F.when(F.col("leaf") == first, second).otherwise(first), F.lit(0))
-    return contents.select("doc", "longest", F.inline("lines")).where(F.col("tokens") >= MIN_TOKENS).select(*lines.columns, beside.alias("beside"))
+    return contents.select("doc", "longest", F.inline("lines")).where(F.col("tokens") >= MIN_TOKENS).select(*lines.columns, "own", beside.alias("beside"))
 
 
 def _written(lines: DataFrame) -> DataFrame:
@@ -123,10 +126,11 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     tokens are kept.
     """
     texts = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("doc"), F.col(text).cast("string").alias("text"))
-    lines = _written(_beside_content(_written(_tree_lines(texts))))
-    recurring = cut_lineage(_recurring(lines, "key"))
-    dropped = lines.join(recurring, "key").where(F.col("doc") != F.col("keeper")).select("doc", "at")
-    rest = lines.where(F.col("tokens") > MIN_CONSTANT).join(recurring, "key", "left_anti")
+    lines = _written(_beside_content(_tree_lines(texts)))
+    shared, long = lines.where("NOT own"), F.col("tokens") > MIN_CONSTANT
+    recurring = cut_lineage(_recurring(shared, "key"))
+    dropped = shared.join(recurring, "key").where(F.col("doc") != F.col("keeper")).select("doc", "at")
+    rest = lines.where(F.col("own") & long).unionByName(shared.where(long).join(recurring, "key", "left_anti"))
     varied = cut_lineage(_generalised(texts, rest))
     dropped = dropped.union(varied.join(_recurring(varied, "key"), "key").where(F.col("doc") != F.col("keeper")).select("doc", "at"))
     per_text = dropped.groupBy("doc").agg(F.collect_set("at").alias("_drop")).withColumnRenamed("doc", "_doc")
