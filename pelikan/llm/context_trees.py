@@ -1,20 +1,18 @@
-"""Language-model scores from context-tree weighting over bytes.
-
-A text is a sequence of tokens: lower-case words, each closed by a blank, and
-one end sign.  Every byte is coded as eight binary decisions.  Each decision has
-a tree of contexts, the one to five bytes before it in its token, and each node
-estimates it by Krichevsky and Trofimov's rule.  Weighting mixes the estimates
-of all depths by how well each has coded the corpus.
-
-A text is of one kind, such as its language, which the model does not know: the
-score is the mixture over all kinds, where a kind makes its words as much more
-likely as learning has met them more often in it.
-
-Counting goes from the corpus to distinct words, to distinct pieces of six
-bytes; predictions go back the same way.  All of these tables grow with the
-corpus and are shuffled, none is collected.  Only the most frequent words, of
-which there can't be more than ``FREQUENT``, are sent to all tasks, so that the
-rare ones alone are joined.
+"""Language-model scores from context-tree weighting over the bytes of texts.
+
+A text is its lower-case words with one blank between them, closed by an end
+sign.  Every byte is coded as eight binary decisions.  Each decision has a tree
+of contexts, the none to five bytes before it, which run on over blanks into the
+words before.  Each node estimates the decision by Krichevsky and Trofimov's
+rule, and weighting mixes the estimates of all depths by how well each has coded
+the corpus.
+
+Texts are counted as distinct pieces of six bytes, and predictions go back the
+same way.  The trees are grown in groups of pieces with the same two bytes
+before the last; the two upper levels, which all groups share, have a fixed size
+and are added up from them.  Tables of words and pieces grow with the corpus and
+are shuffled.  Only the most frequent entries, never more than ``SENT``, go to
+all tasks, so that the rare ones alone are joined.
 """
 
 from __future__ import annotations
@@ -27,232 +25,258 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pelikan.llm.tokens import NON_SPACE, chunks, lower_ascii, map_chunks, split_words, text_bytes
+from pelikan.llm.tokens import NON_SPACE, Words, chunks, lower_ascii, map_chunks, split_words, text_bytes
 from pelikan.operators.lineage import cut_lineage
 from pelikan.sources.tables import read_table
 
 DEPTH = 5
-#: Words as frequent as one token in so many are sent to all tasks; there are no more than that.
-FREQUENT = 1 << 20
-#: Distinct words whose pieces are looked up together.
-SLICE_WORDS = 200_000
+#: Context bytes that all pieces of a group have in common.
+COMMON = 2
+#: Words and pieces sent to all tasks, at most.
+SENT = 1 << 21
+#: Distinct pieces whose trees are grown in one task, about.
+PACK_PIECES = 200_000
 
-#: Signs that no token can hold: before a token, where it starts, its close, and the end of a text.
-OUTSIDE, START, CLOSE, END = 0x0B, 0x09, 0x20, 0x0A
+#: Signs that no word can hold: before a text, its end, and between words.
+START, END, BETWEEN = 0x09, 0x0A, 0x20
 
 
-def _distinct_words(chunk: pa.RecordBatch, kinds: int) -> pa.RecordBatch:
-    """Distinct words with their numbers of learned tokens of every kind of text."""
+def _words(chunk: pa.RecordBatch) -> Words:
     data, offsets = text_bytes(chunk.column("text"))
     data = lower_ascii(data)
-    words = split_words(data, offsets, NON_SPACE[data])
-    key, at, word = np.unique(words.key, return_index=True, return_inverse=True)
-    kind = chunk.column("kind").to_numpy()  # -1: held out
-    each = np.bincount(word * (kinds + 1) + kind[words.text_of] + 1, minlength=len(key) * (kinds + 1)).reshape(-1, kinds + 1)[:, 1:]
-    start, length = words.start[at], words.end[at] - words.start[at]
-    ends = np.concatenate([[0], np.cumsum(length)])
-    spelled = data[np.repeat(start - ends[:-1], length) + np.arange(ends[-1])]
-    names = pa.Array.from_buffers(pa.large_binary(), len(key), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(spelled)])
-    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), names, *(pa.array(n) for n in each.T)], ["key", "word", *(f"n{k}" for k in range(kinds))])
-
-
-def _pieces(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of every word, and its close, with the ``DEPTH`` bytes before it; and the word it is of."""
-    _, at, values = words.cast(pa.large_binary()).buffers()
-    offsets = np.frombuffer(at, np.int64)[words.offset : words.offset + len(words) + 1]
-    spelled = np.frombuffer(values, np.uint8)[offsets[0] : offsets[-1]] if values else np.empty(0, np.uint8)
-    length = np.diff(offsets) + 1
-    word = np.repeat(np.arange(len(words)), length)
-    ends = np.cumsum(length)
-    signs = np.full(int(ends[-1]) if len(ends) else 0, CLOSE, np.uint64)
-    body = np.ones(len(signs), bool)
-    body[ends - 1] = False
-    signs[body] = spelled
-    place = np.arange(len(signs)) - (ends - length)[word]
+    return split_words(data, offsets, NON_SPACE[data])
+
+
+def pieces(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every sign of every text, in the lowest byte, with the ``DEPTH`` signs before it; and the text it is of."""
+    length, text_of = words.end - words.start, words.text_of
+    empty = np.diff(words.bounds) == 0
+    after = np.cumsum(length + 1) - 1 + np.cumsum(empty)[text_of]  # where the sign after each word goes
+    size = np.bincount(text_of, weights=length + 1, minlength=len(empty)).astype(np.int64) + empty
+    signs = np.full(int(size.sum()), END, np.uint64)
+    skipped = np.cumsum(length) - length
+    letter = np.arange(int(length.sum()))
+    signs[np.repeat(after - length - skipped, length) + letter] = words.data[np.repeat(words.start - skipped, length) + letter]
+    followed = np.ones(len(after), bool)
+    followed[words.bounds[1:][~empty] - 1] = False
+    signs[after[followed]] = BETWEEN
+    text = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(signs)) - (np.cumsum(size) - size)[text]
     piece = signs.copy()
     for d in range(1, DEPTH + 1):
-        before = np.full(len(signs), OUTSIDE, np.uint64)
-        before[d:] = signs[:-d] if d < len(signs) else before[d:]
-        before[place < d] = OUTSIDE
-        before[place == d - 1] = START
+        before = np.full(len(signs), START, np.uint64)
+        before[d:] = signs[:-d]
+        before[place < d] = START
         piece |= before << np.uint64(8 * d)
-    return piece, word
+    return piece, text
 
 
-def _count_pieces(words: pa.Table) -> pa.Table:
-    """Distinct pieces of a slice of the words, with how often learning met them."""
-    piece, word = _pieces(words.column("word").combine_chunks())
-    distinct, at = np.unique(piece, return_inverse=True)
-    count = np.bincount(at, weights=words.column("n").to_numpy()[word], minlength=len(distinct)).astype(np.int64)
-    part = pa.repeat(words.column("slice")[0], len(distinct))
-    return pa.table({"slice": part, "piece": distinct.view(np.int64), "n": count})
+def _keys(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words (63 bits) and pieces (48 bits), each with the text it is of."""
+    return words.key >> np.uint64(1), words.text_of, *pieces(words)
+
+
+def _count(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """Distinct words (negative keys) and pieces of a chunk: occurrences in all texts and in learned ones."""
+    learned = chunk.column("learn").to_numpy(zero_copy_only=False).astype(np.uint64)
+    word, text_of, piece, text = _keys(_words(chunk))
+    parts = []
+    for key, of, sign in ((word, text_of, -1), (piece, text, 1)):
+        marked, n = np.unique(key << np.uint64(1) | learned[of], return_counts=True)
+        key = (marked >> np.uint64(1)).view(np.int64)
+        parts.append([key if sign > 0 else ~key, n, n * (marked & np.uint64(1)).astype(np.int64)])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)], ["key", "seen", "n"])
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series after a shift by seven."""
     shift = np.log(x * (x + 1) * (x + 2)) + np.log((x + 3) * (x + 4) * (x + 5) * (x + 6))
     y = x + 7
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
-def predict(piece: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """log10 probability of the last byte of every piece after the others, learned from the counts.
+def _weigh(ones: np.ndarray, total: np.ndarray, below: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """How well nodes have coded their decisions (log likelihood), and the weight of their own estimate in it."""
+    own = _log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5) - _log_gamma(total + 1) - np.log(np.pi)
+    if below is None:
+        return own, np.ones(len(own))
+    both = np.logaddexp(own, below)
+    return both - np.log(2), np.exp(own - both)
 
-    Contexts that the corpus lacks end the tree: their prediction is that of
-    the longest known one.  Pieces must be distinct and hold all counted ones
-    with the same last context byte.
-    """
+
+class Mixture:
+    """The prediction of one decision, from the deepest context up; contexts that learning never met have no say."""
+
+    def __init__(self, size: int):
+        self.one, self.deeper = np.full(size, 0.5), np.zeros(size, bool)
+
+    def add(self, weight: np.ndarray, ones: np.ndarray, total: np.ndarray) -> None:
+        own = (ones + 0.5) / (total + 1)
+        self.one = np.where(total > 0, np.where(self.deeper, weight * own + (1 - weight) * self.one, own), self.one)
+        self.deeper |= total > 0
+
+
+def _grow(piece: np.ndarray, count: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, Mixture, tuple[np.ndarray, ...]]]:
+    """For each of the eight decisions of all (distinct) pieces: the bits before it, the bit, the mixture of
+    the contexts from ``DEPTH`` up to ``COMMON`` bytes, and those last nodes: key, ones, total, log likelihood."""
     context, byte = piece >> np.uint64(8), (piece & np.uint64(255)).astype(np.int64)
-    total = np.zeros(len(piece))
     for bit in range(8):
-        prefix = ((1 << bit) | (byte >> (8 - bit))).astype(np.uint64)
-        one = (byte >> (7 - bit)) & 1
-        estimates, weights, known, parts = [], [], [], None
-        child = None
-        for depth in range(DEPTH, 0, -1):
-            key = ((context & np.uint64((1 << 8 * depth) - 1)) << np.uint64(8)) | prefix
-            if child is None:
-                node_key, node = np.unique(key, return_inverse=True)
-                ones, all_ = (np.bincount(node, weights=w, minlength=len(node_key)) for w in (count * one, count))
-            else:
-                # the nodes of this depth are sums of those below, each of which has one parent
+        prefix, one = (1 << bit) | (byte >> (8 - bit)), (byte >> (7 - bit)) & 1
+        mixture, node, coded = Mixture(len(piece)), None, None
+        for depth in range(DEPTH, COMMON - 1, -1):
+            key = (context & np.uint64((1 << 8 * depth) - 1)) << np.uint64(8) | prefix.astype(np.uint64)
+            if node is None:
+                keys, node = np.unique(key, return_inverse=True)
+                ones, total = (np.bincount(node, weights=w, minlength=len(keys)) for w in (count * one, count))
+            else:  # nodes are sums of those below, each of which has one parent
                 first = np.empty(len(ones), np.int64)
-                first[child] = np.arange(len(piece))
-                node_key, parent = np.unique(key[first], return_inverse=True)
-                ones, all_, parts = (np.bincount(parent, weights=w, minlength=len(node_key)) for w in (ones, all_, coded))
-                node = parent[child]
-            estimate = _log_gamma(ones + 0.5) + _log_gamma(all_ - ones + 0.5) - _log_gamma(all_ + 1) - np.log(np.pi)
-            if parts is None:
-                coded, weight = estimate, np.ones(len(estimate))
-            else:
-                coded = np.logaddexp(estimate, parts) - np.log(2)
-                weight = np.exp(estimate - np.logaddexp(estimate, parts))
-            hit = np.where(one == 1, ones[node], (all_ - ones)[node])
-            estimates.append((hit + 0.5) / (all_[node] + 1))
-            weights.append(weight[node])
-            known.append(all_[node] > 0)
-            child = node
-        mixed = np.full(len(piece), 0.5)
-        deeper = np.zeros(len(piece), bool)
-        for estimate, weight, seen in zip(estimates, weights, known):
-            mixed = np.where(seen, np.where(deeper, weight * estimate + (1 - weight) * mixed, estimate), mixed)
-            deeper |= seen
-        total += np.log10(mixed)
-    return total
-
-
-def _predict_group(group: pa.Table) -> pa.Table:
-    piece, count = group.column("piece").to_numpy(), group.column("n").to_numpy()
-    return pa.table({"piece": piece, "bits": predict(piece.view(np.uint64), count.astype(float))})
-
-
-def _spell(words: pa.Table, pieces: pa.Table) -> pa.Table:
-    """log10 probability of each word of a slice, from the predictions of the pieces it has."""
-    order = np.argsort(known := pieces.column("piece").to_numpy())
-    piece, word = _pieces(words.column("word").combine_chunks())
-    value = pieces.column("bits").to_numpy()[order][np.searchsorted(known[order], piece.view(np.int64))]
-    return words.drop_columns(["word", "slice"]).append_column("spelled", pa.array(np.bincount(word, weights=value, minlength=len(words))))
-
-
-def _add_up(batches: Iterator[pa.RecordBatch], frequent: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """A row per text with the sums over its frequent words, and a row for each rare word."""
+                first[node] = np.arange(len(piece))
+                keys, parent = np.unique(key[first], return_inverse=True)
+                ones, total, coded = (np.bincount(parent, weights=w, minlength=len(keys)) for w in (ones, total, coded))
+                node = parent[node]
+            coded, weight = _weigh(ones, total, coded)
+            mixture.add(weight[node], ones[node], total[node])
+        yield prefix, one, mixture, (keys, ones, total, coded)
+
+
+def _common_nodes(group: pa.Table) -> pa.Table:
+    """What a group adds to the nodes of one context byte: ``node`` is that byte and the bits before the decision."""
+    piece, count = group.column("key").to_numpy().view(np.uint64), group.column("n").to_numpy().astype(float)
+    sums = np.zeros((3, 1 << 16))
+    for _, _, _, (keys, *values) in _grow(piece, count):
+        node = (keys & np.uint64(0xFFFF)).astype(np.int64)
+        sums += [np.bincount(node, weights=v, minlength=1 << 16) for v in values]
+    some = np.flatnonzero(sums[1])
+    return pa.table({"node": some, **dict(zip(("ones", "total", "coded"), sums[:, some]))})
+
+
+def upper_levels(sums: np.ndarray) -> list[np.ndarray]:
+    """Weight, ones and total of the nodes of one context byte and of none, from the sums of the nodes below."""
+    levels = []
+    for _ in range(COMMON):
+        ones, total, below = sums
+        coded, weight = _weigh(ones, total, below)
+        levels.append(np.stack([weight, ones, total]))
+        sums = np.tile(np.stack([ones, total, coded]).reshape(3, 256, 256).sum(axis=1), 256)
+    return levels
+
+
+def predict(piece: np.ndarray, count: np.ndarray, upper: list[np.ndarray]) -> np.ndarray:
+    """log10 probability of the last byte of every piece after the others, learned from the counts.
+
+    Pieces must be distinct and hold all counted ones with the same ``COMMON`` bytes before the last.
+    """
+    out = np.zeros(len(piece))
+    last = (piece >> np.uint64(8) & np.uint64(255)).astype(np.int64) << 8
+    for prefix, one, mixture, _ in _grow(piece, count):
+        for level in upper:
+            mixture.add(*level[:, last | prefix])
+        out += np.log10(np.where(one == 1, mixture.one, 1 - mixture.one))
+    return out
+
+
+def _look_up(batches: Iterator[pa.RecordBatch], sent: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """A row per text with the sums over its frequent words and pieces, and a row for each rare one."""
     row = TaskContext.get().partitionId() << 40
-    keys = frequent["key"]
+    keys = sent["key"]
     for batch in batches:
         for chunk in chunks(batch, "text"):
-            data, offsets = text_bytes(chunk.column("text"))
-            data = lower_ascii(data)
-            words = split_words(data, offsets, NON_SPACE[data])
-            text, n = words.text_of, len(chunk)
-            key, word = np.unique(words.key.view(np.int64), return_inverse=True)
-            at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
-            found = keys[at] == key if len(keys) else np.zeros(len(key), bool)
-            sums = [np.bincount(text, weights=np.where(found, frequent[c][at], 0)[word] if len(keys) else None, minlength=n) * (len(keys) > 0) for c in frequent if c != "key"]
-            rare = np.flatnonzero(~found[word])
-            owner = np.concatenate([np.arange(n), text[rare]])
-            none = np.zeros(len(rare))
-            whole = np.arange(len(owner)) < n
+            words, n = _words(chunk), len(chunk)
+            word, text_of, piece, text = _keys(words)
+            sums, rare, rare_text = {}, [], []
+            for name, key, of in (("base", ~word.view(np.int64), text_of), ("score", piece.view(np.int64), text)):
+                distinct, which = np.unique(key, return_inverse=True)
+                at = np.minimum(np.searchsorted(keys, distinct), max(len(keys) - 1, 0))
+                found = keys[at] == distinct if len(keys) else np.zeros(len(distinct), bool)
+                take = lambda c: np.bincount(of, weights=(np.where(found, sent[c][at], 0) if len(keys) else np.zeros(len(distinct)))[which], minlength=n)
+                sums[name] = take("value")
+                if name == "base":
+                    sums["known"] = take("known")
+                missing = np.flatnonzero(~found[which])
+                rare.append(key[missing])
+                rare_text.append(of[missing])
+            rare, rare_text = np.concatenate(rare), np.concatenate(rare_text)
+            owner, none = np.concatenate([np.arange(n), rare_text]), np.zeros(len(rare))
+            fill = lambda values, kind=float: pa.array(np.concatenate([values, none]).astype(kind))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(row + owner), chunk.column("id").take(pa.array(owner)), chunk.column("learn").take(pa.array(owner)),
-                    pa.array(~whole), pa.array(np.concatenate([row + np.arange(n), key[word[rare]]])),
-                    pa.array(np.concatenate([np.diff(words.bounds), none]).astype(np.int64)), pa.array(np.concatenate([np.diff(offsets), none]).astype(np.int64)),
-                    *(pa.array(np.concatenate([x, none])) for x in sums),
+                    pa.array(np.concatenate([row + np.arange(n), rare])), pa.array(np.arange(len(owner)) >= n),
+                    fill(np.diff(words.bounds), np.int64), fill(np.diff(words.offsets), np.int64), *(fill(sums[c]) for c in ("known", "base", "score")),
                 ],
-                ["row", "id", "learn", "rare", "key", "words", "bytes", *(c for c in frequent if c != "key")],
+                ["row", "id", "learn", "key", "rare", "words", "bytes", "known", "base", "score"],
             )
             row += n
 
 
-def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", kind: str = "lang") -> DataFrame:
+def _most_frequent(valued: DataFrame) -> DataFrame:
+    """The entries above the lowest power of two of occurrences that no more than ``SENT`` entries reach."""
+    power = F.floor(F.log2("seen"))
+    left, least = SENT, 64
+    for r in valued.groupBy(power.alias("power")).agg(F.count(F.lit(1)).alias("n")).sort(F.desc("power")).collect():  # 64 rows at most
+        left -= r["n"]
+        if left < 0:
+            break
+        least = r["power"]
+    return valued.where(power >= least)
+
+
+def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The model's score of every text, learned from the rows where ``learn`` holds.
 
     Returns for each row its id and whether it was held out, ``n_tokens``,
     ``n_known`` (tokens met in learning), ``train_tokens``, ``base_score``
     (log10 probability under smoothed token frequencies), ``score`` (log10
     probability under the context trees) and ``bits_per_byte``, the code length.
-    Column ``kind`` is read in learning only; its null is a kind too.  Null text
-    counts as empty: an end sign only.  Equal rows and rows without an id are
-    scored each.  With nothing to learn from, ``score`` is null.
+    Null text counts as empty: an end sign only.  Equal rows and rows without an
+    id are scored each.  With nothing to learn from, ``score`` is null.
     """
-    learn = F.coalesce(learn, F.lit(False))
-    name = F.coalesce(F.col(kind).cast("string"), F.lit(""))
-    kinds = {r["kind"]: r["n"] for r in docs.where(learn).groupBy(name.alias("kind")).agg(F.count(F.lit(1)).alias("n")).sort("kind").collect()}
-    ends, number = sum(kinds.values()), range(len(kinds))
-    place = F.try_element_at(F.create_map(*[F.lit(x) for i, k in enumerate(kinds) for x in (k, i)]), name) if kinds else F.lit(-1)
     marked = docs.select(
-        F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), learn.alias("learn"),
-        F.when(learn, place).otherwise(-1).cast("long").alias("kind"),
+        F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
+        F.coalesce(learn, F.lit(False)).alias("learn"),
     )
-    counts = [f"n{k}" for k in number]
-    columns = ", ".join(["key long", "word binary", *(f"{n} long" for n in counts)])
-    distinct_words = marked.select("text", "kind").mapInArrow(map_chunks("text", lambda chunk: _distinct_words(chunk, len(kinds))), columns)
-    seen = distinct_words.groupBy("key", "word").agg(F.lit(0).cast("long").alias("_"), *(F.sum(n).alias(n) for n in counts)).drop("_")
-    seen = cut_lineage(seen.withColumn("n", sum((F.col(n) for n in counts), F.lit(0).cast("long"))))
-    totals = seen.agg(F.count_if(F.col("n") > 0).alias("distinct"), F.count(F.lit(1)).alias("words"), F.sum("n").alias("n"), *(F.sum(n).alias(n) for n in counts)).first()
-    starts = totals["n"] or 0
-    tokens, distinct = starts + ends, totals["distinct"] + (ends > 0)
-
-    slices = totals["words"] // SLICE_WORDS + 1
-    sliced = seen.withColumn("slice", F.pmod(F.xxhash64("key"), F.lit(slices)))
-    pieces = cut_lineage(sliced.select("slice", "word", "n").groupBy("slice").applyInArrow(_count_pieces, "slice long, piece long, n long"))
-    counted = pieces.groupBy("piece").agg(F.sum("n").alias("n"))
-    last = F.shiftrightunsigned("piece", 8).bitwiseAND(F.lit(255))
-    predicted = counted.groupBy(last.alias("last")).applyInArrow(_predict_group, "piece long, bits double")
-    needed = pieces.select("slice", "piece").join(predicted, "piece")
-    columns = ", ".join(["key long", *(f"{n} long" for n in counts), "n long", "spelled double"])
-    spelled = cut_lineage(sliced.groupBy("slice").cogroup(needed.groupBy("slice")).applyInArrow(_spell, columns))
-
-    # how much likelier a word is in a kind of text; words not met in learning are equally likely in all
-    share = [((totals[n] or 0) + 0.5) / (starts + 0.5 * len(kinds)) for n in counts]
-    within = [(F.col(n) + s) / (F.col("n") + 1) for n, s in zip(counts, share)]
-    mass = F.pow(F.lit(10.0), "spelled")
-    known = spelled.where("n > 0").agg(F.sum(mass).alias("all"), *(F.sum(mass * w).alias(n) for n, w in zip(counts, within))).first()
-    norm = [(known[n] or 0) + max(0.0, 1 - (known["all"] or 0)) * s for n, s in zip(counts, share)]
+    counted = marked.select("text", "learn").mapInArrow(map_chunks("text", _count), "key long, seen long, n long")
+    counted = cut_lineage(counted.groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("n").alias("n")))
+    word = F.col("key") < 0
+    totals = counted.agg(
+        F.count_if(word & (F.col("n") > 0)).alias("distinct"), F.count_if(~word).alias("pieces"), F.sum(F.when(word, F.col("n"))).alias("words"),
+        F.sum(F.when(~word & (F.col("key").bitwiseAND(F.lit(255)) == END), F.col("n"))).alias("ends"),
+    ).first()
+    ends = totals["ends"] or 0
+    tokens, distinct = (totals["words"] or 0) + ends, totals["distinct"] + (ends > 0)
+
+    common = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * COMMON) - 1))
+    pack = F.pmod(F.xxhash64(common), F.lit(totals["pieces"] // PACK_PIECES + 1))
+    packs = counted.where(~word).select("key", "seen", "n", pack.alias("pack")).groupBy("pack")
+    nodes = packs.applyInArrow(_common_nodes, "node long, ones double, total double, coded double")
+    nodes = nodes.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("ones", "total", "coded"))).toArrow()  # 65,536 rows at most
+    sums = np.zeros((3, 1 << 16))
+    sums[:, nodes.column("node").to_numpy()] = [nodes.column(c).to_numpy() for c in ("ones", "total", "coded")]
+    upper = upper_levels(sums)
+
+    def predicted(group: pa.Table) -> pa.Table:
+        key, n = group.column("key"), group.column("n").to_numpy().astype(float)
+        return pa.table({"key": key, "seen": group.column("seen"), "known": np.zeros(len(n)), "value": predict(key.to_numpy().view(np.uint64), n, upper)})
+
     smoothed = lambda n: F.log10((n + F.lit(0.1)) / F.lit(tokens + 0.1 * (distinct + 1)))
-    # whether a word or the end of the text follows is a decision of its own
-    goes_on, stops = (float(np.log10((n + 0.5) / (tokens + 1))) for n in (starts, ends))
-    under = [f"kind{k}" for k in number]
-    valued = spelled.select(
-        "key", (F.col("n") > 0).cast("double").alias("known"), smoothed(F.col("n")).alias("base"),
-        *((F.col("spelled") + goes_on + F.log10(w / z)).alias(u) for u, w, z in zip(under, within, norm)), "n",
-    )
-    often = valued.where((F.col("n") > 0) & (F.col("n") * FREQUENT >= tokens)).drop("n").toArrow().sort_by("key")
-    frequent = docs.sparkSession.sparkContext.broadcast({c: often.column(c).to_numpy() for c in often.column_names})
-    sums = ["known", "base", *under]
-    schema = "row long, id long, learn boolean, rare boolean, key long, words long, bytes long, " + ", ".join(f"{c} double" for c in sums)
-    added = marked.drop("kind").mapInArrow(lambda batches: _add_up(batches, frequent.value), schema)
-    rare = valued.select(F.col("key").alias("word"), *(F.col(c).alias(f"rare_{c}") for c in sums))
-    total = lambda c: F.sum(F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0)))
+    bases = counted.where(word).select("key", "seen", (F.col("n") > 0).cast("double").alias("known"), smoothed(F.col("n")).alias("value"))
+    valued = cut_lineage(bases.union(packs.applyInArrow(predicted, "key long, seen long, known double, value double")))
+
+    often = _most_frequent(valued).select("key", "known", "value").toArrow().sort_by("key")
+    sent = docs.sparkSession.sparkContext.broadcast({c: often.column(c).to_numpy() for c in often.column_names})
+    schema = "row long, id long, learn boolean, key long, rare boolean, words long, bytes long, known double, base double, score double"
+    added = marked.mapInArrow(lambda batches: _look_up(batches, sent.value), schema)
+    others = valued.select(F.col("key").alias("entry"), F.col("known").alias("is_known"), "value")
+    value = lambda wanted: F.coalesce(F.when(wanted, F.col("value")), F.lit(0.0))
     texts = (
-        added.join(rare, (F.col("key") == F.col("word")) & F.col("rare"), "left")
+        added.join(others, (F.col("key") == F.col("entry")) & F.col("rare"), "left")
         .groupBy("row", "id", "learn")
-        .agg(F.sum("words").alias("words"), F.sum("bytes").alias("bytes"), *(total(c).alias(c) for c in sums))
+        .agg(
+            F.sum("words").alias("words"), F.sum("bytes").alias("bytes"), F.sum(F.col("known") + F.coalesce("is_known", F.lit(0.0))).alias("known"),
+            F.sum(F.col("base") + value(word)).alias("base"), F.sum(F.col("score") + value(~word)).alias("score"),
+        )
     )
-    weighed = F.array(*[F.col(u) + float(np.log10(n / ends)) for u, n in zip(under, kinds.values())])
-    best = F.array_max(weighed)
-    mixture = best + F.log10(F.aggregate(weighed, F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - best))) + stops if kinds else F.lit(None).cast("double")
-    return texts.withColumn("score", mixture).select(
+    return texts.withColumn("score", F.col("score") if ends else F.lit(None).cast("double")).select(
         F.col("id").alias("doc_id"), (~F.col("learn")).alias("held_out"), (F.col("words") + 1).alias("n_tokens"),
         (F.col("known") + int(ends > 0)).cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + smoothed(F.lit(ends))).alias("base_score"), "score",

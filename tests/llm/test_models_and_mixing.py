@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pelikan.llm.chat import PART, ConversationReader, escape, format_turns, read_turn, unescape
-from pelikan.llm.context_trees import CLOSE, held_in, predict, score_texts
+from pelikan.llm.context_trees import DEPTH, held_in, predict, score_texts, upper_levels
 from pelikan.llm.language import fit, marginals, with_languages
 from pelikan.llm.merkle import changed_paragraphs, fingerprint, likeness
 from pelikan.llm.mixing import fair_round, mix_sources, tickets
@@ -50,10 +50,78 @@ def test_context_tree_predictions_sum_to_one():
     contexts = [sum(rng.choice(b"abc") << 8 * i for i in range(1, 6)) for _ in range(5)]
     pieces = np.array([c | b for c in set(contexts) for b in range(256)], np.uint64)
     counts = np.array([rng.choice([0, 0, 0, 3, 50]) if (p & 255) in b"abc " else 0 for p in pieces.tolist()], float)
-    probability = 10 ** predict(pieces, counts)
+    probability = 10 ** predict(pieces, counts, upper_levels(np.zeros((3, 1 << 16))))
     assert np.allclose(probability.reshape(-1, 256).sum(axis=1), 1)
 
 
+def plain_context_tree(learned, text):
+    """log10 probability of ``text`` by the recursive definition of context-tree weighting, one node at a time."""
+    def decisions(text):
+        signs = b"\t" * DEPTH + b" ".join(text.encode().split()) + b"\n"
+        for i in range(DEPTH, len(signs)):
+            bits = f"{signs[i]:08b}"
+            for b in range(8):
+                yield [(bits[:b], signs[i - d : i]) for d in range(DEPTH + 1)], int(bits[b])
+
+    counts = collections.defaultdict(lambda: [0, 0])
+    below = collections.defaultdict(set)
+    for t in learned:
+        for path, bit in decisions(t):
+            for node in path:
+                counts[node][bit] += 1
+            for node, child in zip(path, path[1:]):
+                below[node].add(child)
+
+    def weighed(node):
+        a, b = counts[node]
+        own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+        if len(node[1]) == DEPTH:
+            return own, 1.0
+        both = np.logaddexp(own, sum(weighed(c)[0] for c in below[node]))
+        return both - math.log(2), math.exp(own - both)
+
+    total = 0.0
+    for path, bit in decisions(text):
+        known, one = [n for n in path if n in counts], 0.5
+        for i, node in enumerate(reversed(known)):
+            own = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+            weight = weighed(node)[1] if i else 1.0
+            one = weight * own + (1 - weight) * one
+        total += math.log10(one if bit else 1 - one)
+    return total
+
+
+def test_scores_equal_a_plain_context_tree(spark):
+    learned = ["the cat sat", "the hat", "a cat", "", "thé"]
+    texts = learned + ["the cat", "cat the", "", "xyz", "that  at"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = score_texts(docs, F.col("doc_id") < len(learned)).collect()
+    for r in found:
+        assert r.score == pytest.approx(plain_context_tree(learned, texts[r.doc_id]), abs=1e-6)
+
+
+def test_word_order_counts(spark, small):
+    """Held-out texts are likelier than their own words in another order."""
+    docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text")
+    words = F.filter(F.split("text", r"\s+"), lambda w: w != "")
+    mixed_up = F.array_join(F.array_sort(words, lambda a, b: F.when(F.xxhash64(a) < F.xxhash64(b), -1).when(F.xxhash64(a) > F.xxhash64(b), 1).otherwise(0)), " ")
+    held_out = docs.where(~held_in("doc_id", 10) & (F.size(words) > 5))
+    both = docs.union(held_out.select(-F.col("doc_id") - 1, mixed_up))
+    scores = {r.doc_id: r.score for r in score_texts(both, (F.col("doc_id") >= 0) & held_in("doc_id", 10)).collect()}
+    pairs = [(scores[i], scores[-i - 1]) for i in scores if i >= 0 and -i - 1 in scores]
+    assert len(pairs) > 5 and sum(a for a, _ in pairs) > sum(b for _, b in pairs)
+
+
+def test_rare_entries_are_joined(spark, monkeypatch):
+    """Scores don't depend on how many entries are sent to all tasks."""
+    docs = spark.createDataFrame([(i, f"word{i % 7} and word{i}") for i in range(40)], "doc_id long, text string")
+    score = lambda: {r.doc_id: (r.n_known, round(r.base_score, 9), round(r.score, 9)) for r in score_texts(docs, held_in("doc_id", 10)).collect()}
+    all_sent = score()
+    for sent in (0, 30):
+        monkeypatch.setattr("pelikan.llm.context_trees.SENT", sent)
+        assert score() == all_sent
+
+
 def test_text_scores(spark):
     rng = random.Random(8)
     words = ["the", "Cat", "sat", "on", "thé", "mat"]
@@ -71,7 +139,6 @@ def test_text_scores(spark):
         assert r.base_score == pytest.approx(sum(log(count[w]) for w in words) + log(len(learned)), rel=1e-9)
         assert r.score < 0 and r.bits_per_byte > 0
     assert score_texts(spark.createDataFrame([], "doc_id long, text string, lang string"), held_in("doc_id", 10)).count() == 0
-    assert CLOSE == ord(" ")
 
 
 def test_fair_round_stays_within_one_block():
