@@ -22,6 +22,7 @@ SQL_FILES = {
     "subscriber_shard": "pings_per_shard.sql",
     "recent_partitions": "latest_arrival_dates.sql",
     "inbound_visitors_by_country": "inbound_roamers_by_country.sql",
+    "survey_nps_by_region": "survey_promoters_by_region.sql",
     "venue_footprints": "poi_area_footprints.sql",
 }
 

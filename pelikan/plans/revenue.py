@@ -101,23 +101,42 @@ def _charging_feed(charging: DataFrame, run_date: str) -> DataFrame:
     return charging.where((F.col("event_date") == dates.event_date(run_date)) & (F.col("pre_post_flag") == 1))
 
 
-def _quota_feed(data_usage: DataFrame, run_date: str) -> DataFrame:
-    return data_usage.where(
-        (F.col("event_date") == dates.event_date(run_date))
-        & (F.col("pre_post_flag") == 1)
+def quota_recognised() -> Column:
+    """Whether a data-usage record is revenue."""
+    return (
+        (F.col("pre_post_flag") == 1)
         & (F.substring("quota_extended_attribute", 19, 2) == "00")
         & F.col("trigger_type").isin(DATA_TRIGGER_TYPES)
     )
 
 
-def _pay_per_use_feed(billed: DataFrame, catalog: DataFrame, run_date: str) -> DataFrame:
-    e = dates.event_date(run_date)
-    feed = billed.where(
-        (F.col("event_date") == e)
-        & (F.col("pre_post_flag") == "1")
+def quota_source() -> Column:
+    """The ledger source of a data-usage record: seized or used quota."""
+    return F.when(F.col("rev_seized") > 0, F.lit("UPCC-SEIZED")).otherwise(F.lit("UPCC_USAGE"))
+
+
+def billed_per_use() -> Column:
+    """Whether a billed row is pay-per-use revenue, if its product is not in the active catalog."""
+    return (F.col("pre_post_flag") == "1") & _not_phonebook_backup(F.col("l3_name")) & ~F.col("source").isin(EXCLUDED_PAYU_SOURCES)
+
+
+def billed_digital() -> Column:
+    """Whether a billed row is a digital service, if its product is in the active catalog."""
+    return (
+        (F.col("pre_post_flag") == "1")
+        & (F.col("l1_name") == "Digital Services")
         & _not_phonebook_backup(F.col("l3_name"))
-        & ~F.col("source").isin(EXCLUDED_PAYU_SOURCES)
+        & F.col("source").isin(DIGITAL_SOURCES)
     )
+
+
+def _quota_feed(data_usage: DataFrame, run_date: str) -> DataFrame:
+    return data_usage.where((F.col("event_date") == dates.event_date(run_date)) & quota_recognised())
+
+
+def _pay_per_use_feed(billed: DataFrame, catalog: DataFrame, run_date: str) -> DataFrame:
+    e = dates.event_date(run_date)
+    feed = billed.where((F.col("event_date") == e) & billed_per_use())
     return not_in_catalog(feed, F.substring("pack_id", 1, 8), active_catalog_keys(catalog, e), "product_key")
 
 
@@ -166,7 +185,7 @@ def revenue_data_usage(data_usage: DataFrame, run_date: str = DEFAULT_RUN_DATE)
         "pack_validity": F.col("validity"),
         "profile_name": F.col("service_name"),
         "service_filter": dollar_field(F.col("ifrs_param"), 10, "0"),
-        "source": F.when(F.col("rev_seized") > 0, F.lit("UPCC-SEIZED")).otherwise(F.lit("UPCC_USAGE")),
+        "source": quota_source(),
         **_places({
             "area_sales": "area_sales_ifrs", "region_sales": "region_sales_ifrs", "branch": "branch_ifrs",
             "subbranch": "sub_branch_ifrs", "cluster_sales": "cluster_ifrs", "provinsi": "provinsi_ifrs",
@@ -225,13 +244,7 @@ def revenue_digital_net(
     ledger rows; these products are left out.
     """
     e = dates.event_date(run_date)
-    feed = billed.where(
-        (F.col("event_date") == e)
-        & (F.col("pre_post_flag") == "1")
-        & (F.col("l1_name") == "Digital Services")
-        & _not_phonebook_backup(F.col("l3_name"))
-        & F.col("source").isin(DIGITAL_SOURCES)
-    )
+    feed = billed.where((F.col("event_date") == e) & billed_digital())
     product = F.substring("pack_id", 1, 8)
     feed = in_catalog(feed, product, active_catalog_keys(catalog, e), "product_key")
     feed = not_in_catalog(feed, product, booked.select("sigma_business_id"), "sigma_business_id")
@@ -689,14 +702,19 @@ def revenue_pay_per_use_job(spark: SparkSession, tables: str, run_date: str = DE
     return revenue_pay_per_use(_t(spark, tables, "billed_revenue"), _t(spark, tables, "product_catalog"), run_date)
 
 
+def booked_products(charging: DataFrame, data_usage: DataFrame, billed: DataFrame, catalog: DataFrame, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Ids of the products that the usage sources recognise on E (column ``sigma_business_id``), without their ledgers."""
+    return union_feeds(
+        _charging_feed(charging, run_date).select("sigma_business_id"),
+        _quota_feed(data_usage, run_date).select("sigma_business_id"),
+        _pay_per_use_feed(billed, catalog, run_date).select(F.col("content_id").alias("sigma_business_id")),
+    )
+
+
 def revenue_digital_net_job(spark: SparkSession, tables: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     billed, catalog = _t(spark, tables, "billed_revenue"), _t(spark, tables, "product_catalog")
-    booked = [  # product ids alone, not the sources' whole ledgers
-        _charging_feed(_t(spark, tables, "charging"), run_date).select("sigma_business_id"),
-        _quota_feed(_t(spark, tables, "data_usage"), run_date).select("sigma_business_id"),
-        _pay_per_use_feed(billed, catalog, run_date).select(F.col("content_id").alias("sigma_business_id")),
-    ]
-    return revenue_digital_net(billed, catalog, union_feeds(*booked), run_date)
+    booked = booked_products(_t(spark, tables, "charging"), _t(spark, tables, "data_usage"), billed, catalog, run_date)
+    return revenue_digital_net(billed, catalog, booked, run_date)
 
 
 def subscriber_location_job(spark: SparkSession, tables: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from pelikan.plans import mobility, revenue
+from pelikan.plans import mobility, revenue, surveys
 from pelikan.plans.expected_sql import SQL_FILES, reference_sql
 
 from compare import assert_same_rows
@@ -22,6 +22,7 @@ JOBS = {
     "subscriber_shard": mobility.subscriber_shard_job,
     "recent_partitions": mobility.recent_partitions_job,
     "inbound_visitors_by_country": mobility.inbound_visitors_by_country_job,
+    "survey_nps_by_region": surveys.nps_by_region_job,
     "venue_footprints": mobility.venue_footprints_job,
 }
 
