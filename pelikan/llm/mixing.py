@@ -1,26 +1,31 @@
 """Interleaving sources to target weights by proportionate-fair (Pfair) scheduling.
 
 Each source is a task that receives blocks of documents at the rate of its
-target weight.  Weights are turned into whole tickets out of ``SLOTS``.  Block i
-of a source with t tickets is released at slot floor(i * SLOTS / t) and due by
-ceil((i + 1) * SLOTS / t); filling every slot with the released block that is due
+target weight.  Weights are turned into whole tickets out of the slots of a round.
+Block i of a source with t of n tickets is released at slot floor(i * n / t) and
+due by ceil((i + 1) * n / t); filling every slot with the released block that is due
 first keeps each source within one block of its exact share at every point.
-The schedule repeats after ``SLOTS`` slots, so one round of it is worked out
-and every block finds its place by arithmetic, in parallel.
+A round is as long as the weights need to be whole tickets, so the schedule
+repeats exactly: one round is worked out and every block finds its place by
+arithmetic, in parallel.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pelikan.sources.tables import read_table
 
-#: Slots of one round, and thereby the resolution of weights; with many sources, so many for each.
+#: Slots of a round of default weights, and thereby their resolution; with many sources, so many for each.
 SLOTS, SLOTS_PER_SOURCE = 1000, 10
+#: The longest round that given weights may ask for.
+LONGEST_ROUND = 100_000
 #: Documents in a block.
 BLOCK = 4
 #: Rows that one numbering task handles, about.
@@ -48,6 +53,20 @@ def tickets(weights: Mapping[str, float], slots: int = SLOTS) -> dict[str, int]:
     return whole
 
 
+def exact_tickets(weights: Mapping[str, float], longest: int = LONGEST_ROUND) -> dict[str, int]:
+    """Tickets of the shortest round in which every weight is a whole number of them.
+
+    Weights that would need more than ``longest`` slots are rounded to a round
+    of that length, and may drift by about a block in each.
+    """
+    total = math.fsum(w for w in weights.values() if w > 0)
+    share = {s: Fraction(w / total).limit_denominator(longest) for s, w in sorted(weights.items()) if w > 0}
+    slots = math.lcm(*(x.denominator for x in share.values()))
+    if slots <= longest and sum(share.values()) == 1 and all(share.values()):
+        return {s: int(x * slots) for s, x in share.items()}
+    return tickets(weights, max(longest, SLOTS_PER_SOURCE * len(share)))
+
+
 def fair_round(share: Mapping[str, int]) -> list[tuple[str, int]]:
     """Earliest-deadline-first schedule of one round: the source and its block number for every slot.
 
@@ -99,18 +118,19 @@ def mix_sources(docs: DataFrame, source: str = "source", order: str = "doc_id",
     """Adds ``mix_position``: reading by it interleaves the sources at their target weights.
 
     Weights default to the square root of each source's number of documents,
-    which lifts small sources.  Every row is kept: once a source has run out,
+    which lifts small sources, in whole tickets of a round of ``slots`` slots (more
+    if there are many sources); given weights are kept exactly.  Every row is kept: once a source has run out,
     the others go on in the proportions they have to each other; sources
     without a weight come last.  ``mix_position`` is a struct of the round, the
     slot in it and the place in the block, in reading order.  Rows with a null
-    source are a source of their own; equal rows get neighbouring places.  A
-    round has ``slots`` slots, or more if there are many sources.
+    source are a source of their own; equal rows get neighbouring places.
     """
     name = F.coalesce(F.col(source).cast("string"), F.lit(""))
     counts = {r["s"]: r["n"] for r in docs.groupBy(name.alias("s")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    weights = {s: n**0.5 for s, n in counts.items()} if weights is None else {s or "": w for s, w in weights.items()}
-    weights = {s: w for s, w in weights.items() if s in counts}
-    share = tickets(weights, max(slots, SLOTS_PER_SOURCE * len(weights)))
+    if weights is None:
+        share = tickets({s: n**0.5 for s, n in counts.items()}, max(slots, SLOTS_PER_SOURCE * len(counts)))
+    else:
+        share = exact_tickets({s or "": w for s, w in weights.items() if (s or "") in counts})
     plan = [(s, i, slot, share[s]) for slot, (s, i) in enumerate(fair_round(share))]
     spark = docs.sparkSession
     table = spark.createDataFrame(plan, "_source string, _turn long, _slot long, _tickets long")

@@ -16,7 +16,7 @@ from pelikan.llm.chat import PART, ConversationReader, escape, format_turns, rea
 from pelikan.llm.context_trees import DEPTH, held_in, predict, score_texts, upper_levels
 from pelikan.llm.language import fit, marginals, with_languages
 from pelikan.llm.merkle import changed_paragraphs, fingerprint, likeness
-from pelikan.llm.mixing import fair_round, mix_sources, tickets
+from pelikan.llm.mixing import exact_tickets, fair_round, mix_sources, tickets
 
 
 def test_marginals_equal_enumeration():
@@ -152,6 +152,17 @@ def test_fair_round_stays_within_one_block():
             assert all(abs(seen[s] - slot * t / 97) < 1 for s, t in share.items())
 
 
+def test_small_weights_stay_within_one_block_over_many_rounds():
+    for weights in ({"a": 0.0004, "b": 0.4996, "c": 0.5}, {"a": 1 / 3, "b": 1 / 6, "c": 0.5}, {"a": 3, "b": 0.001, "none": 0}):
+        round_, total = fair_round(exact_tickets(weights)), sum(weights.values())
+        seen: collections.Counter[str] = collections.Counter()
+        for slot, (source, _) in enumerate(round_ * 10, 1):
+            seen[source] += 1
+            assert all(abs(seen[s] - slot * w / total) < 1 for s, w in weights.items())
+    uneven = exact_tickets({"a": 2**0.5, "b": 3**0.5, "c": 1e-9})
+    assert sum(uneven.values()) == 100_000 and uneven["c"] == 1 and exact_tickets({}) == {}
+
+
 def test_mixing_keeps_every_row(spark):
     rows = [(i, "big", "x") for i in range(500)] + [(1000 + i, "small", None) for i in range(50)] + [(None, None, "y"), (3, "big", "x"), (7000, "other", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, mix_position string")
