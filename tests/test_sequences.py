@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pelikan.operators.sequences import run_bounds, run_numbers, running_count, with_neighbours
+from pelikan.operators.sequences import run_bounds, run_numbers, running_count, with_buckets, with_neighbours
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +93,23 @@ def test_run_bounds_only_for_selected_rows(spark):
     got = run_bounds(df, ["k", "r"], "s", "e", "first", "last", where=F.col("keep"))
     rows = {(x["k"], x["s"]): (x["first"], x["last"]) for x in got.collect()}
     assert rows == {(1, 1): (1, 9), (1, 3): (1, 9), (1, 2): (None, None), (2, 4): (4, 4)}
+
+
+def test_scans_split_only_keys_of_many_rows(seq):
+    order = ["t", "i", "v", "f"]
+    d = with_buckets(seq, ["k"], _bucket(), "b", most=100)
+    assert {(r["k"], r["b"] is None) for r in d.select("k", "b").collect()} == {(1, False), (2, True), (3, True), (4, True)}
+    d = with_neighbours(d, ["k"], order, "b", prev=["v"], next=["i"])
+    d = running_count(d, ["k"], order, "b", F.col("f"), "n")
+    d = run_numbers(d, ["k"], order, "b", F.col("v"), "run")
+    d = run_bounds(d, ["k", "n"], "t", "i", "first", "last", where=F.col("v").isNotNull(), bucket="b")
+    w = Window.partitionBy("k").orderBy(*order)
+    known, run = F.col("v").isNotNull(), Window.partitionBy("k", "n")
+    want = run_numbers(seq, ["k"], order, F.lit(0), F.col("v"), "run").withColumns({
+        "prev_v": F.lag("v").over(w), "next_i": F.lead("i").over(w), "n": F.sum(F.col("f").cast("bigint")).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+    })
+    want = want.withColumns({
+        "first": F.when(known, F.min(F.when(known, F.col("t"))).over(run)), "last": F.when(known, F.max(F.when(known, F.col("i"))).over(run)),
+    })
+    cols = ["k", *order, "prev_v", "next_i", "n", "run", "first", "last"]
+    assert sorted(map(tuple, d.select(cols).collect()), key=str) == sorted(map(tuple, want.select(cols).collect()), key=str)
