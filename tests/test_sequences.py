@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pelikan.operators.sequences import run_bounds, run_numbers, running_count, with_buckets, with_neighbours
+from pelikan.operators.sequences import keys_whole, run_bounds, run_numbers, running_count, with_buckets, with_neighbours
 
 
 @pytest.fixture(scope="module")
@@ -113,3 +113,18 @@ def test_scans_split_only_keys_of_many_rows(seq):
     })
     cols = ["k", *order, "prev_v", "next_i", "n", "run", "first", "last"]
     assert sorted(map(tuple, d.select(cols).collect()), key=str) == sorted(map(tuple, want.select(cols).collect()), key=str)
+
+
+def test_stacked_scans_read_their_input_once_if_all_keys_stay_whole(seq):
+    order = ["t", "i", "v", "f"]
+    d = with_buckets(seq, ["k"], _bucket(), "b")
+    d = running_count(with_neighbours(d, ["k"], order, "b", prev=["v"]), ["k"], order, "b", F.col("f"), "n")
+    d = run_bounds(run_numbers(d, ["k"], order, "b", F.col("v"), "run"), ["k", "run"], "t", "i", "first", "last", bucket="b")
+    assert "Join" not in d._jdf.queryExecution().optimizedPlan().toString()
+    assert keys_whole(d, "b") and d.count() == seq.count()
+
+
+def test_rows_keep_the_buckets_of_an_earlier_step(seq):
+    split = with_buckets(seq, ["k"], _bucket(), "b", most=100)
+    again = with_buckets(split, ["k"], F.lit(None).cast("int"), "b")
+    assert not keys_whole(again, "b") and again.where("b IS NOT NULL").count() == seq.where("k = 1").count()
