@@ -6,6 +6,7 @@ from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from pelikan.plans import mobility as M
 from pelikan.plans import tourism as TR
@@ -106,3 +107,10 @@ def test_poi_area_and_merged_visits(spark, trips):
             lo, hi = bounds[k]
             merged[(m, t, *_order(r), k, lo, hi, int((hi - lo).total_seconds()), (hi.date() - lo.date()).days)] += 1
     assert visits(TR.merge_visits(area)) == merged
+
+
+def test_visits_of_split_trips_equal_those_of_whole_ones(trips):
+    visits = lambda t: TR.merge_visits(TR.area_visits(TR.poi_visits(t))).select(*TR.AREA_VISIT_COLUMNS)
+    whole, split = visits(trips), visits(trips.withColumn("_day", F.to_date("start_datetime")))
+    assert whole.count() > 0
+    assert whole.exceptAll(split).isEmpty() and split.exceptAll(whole).isEmpty()
