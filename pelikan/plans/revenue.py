@@ -14,6 +14,7 @@ after a stop.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +55,7 @@ DIGITAL_SOURCES = ["CHG_GOOD", "CHG_REJECT"]
 DATA_TRIGGER_TYPES = [2, 3, 18, 100, 111, 116, 119, 136, 138]  # data-usage trigger types recognised
 TAX_DIVISOR = Decimal("1.11")  # gross-to-net divisor of digital-service revenue
 SEIZED_CAP = 10**11
+DAYS_AT_ONCE = 4  # days of a backfill that are written side by side
 USAGE_SOURCES = ["CHG", "UPCC-SEIZED", "UPCC_USAGE", "PAYU"]
 LATER_SOURCES = ["WISDOM-NBP", "BREAKAGE", "BREAKAGE-SEIZED"]
 DAILY_SOURCES = USAGE_SOURCES + LATER_SOURCES
@@ -892,13 +894,26 @@ def revenue_backfill_job(
     still the same.  A day is recorded only after all of its slices are
     written, so one interrupted half-way is redone and its slices are replaced,
     never doubled.  A run after one that ended does all days anew.
+
+    A day's slices are many small jobs that leave most cores idle.  Days share
+    no slice, so several are written at once.
     """
     path = ledger_path(spark, tables)
     run = ResumableRun(spark, path, f"{first} to {last}", input_state(*(_t(spark, tables, t) for t in LEDGER_INPUTS)))
-    for d in dates.days(first, last):
-        if not run.done(d):
-            write_daily_ledger(spark, tables, d, path)
-            run.finish(d)
+    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
+        begun = {pool.submit(write_daily_ledger, spark, tables, d, path): d for d in dates.days(first, last) if not run.done(d)}
+        failed = None
+        for day in as_completed(begun):
+            if day.cancelled():
+                continue
+            if day.exception() is None:
+                run.finish(begun[day])
+            elif failed is None:
+                failed = day
+                for waiting in begun:
+                    waiting.cancel()  # days under way end and are recorded, no further one begins
+    if failed is not None:
+        failed.result()
     run.end()
     events = [dates.event_date(d) for d in dates.days(first, last)]
     return read_ledger(spark, path).where(F.col("event_date").isin(events) & F.col("source").isin(DAILY_SOURCES))
