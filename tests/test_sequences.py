@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pelikan.operators.sequences import keys_whole, run_bounds, run_numbers, running_count, with_buckets, with_neighbours
+from pelikan.operators.sequences import (
+    keys_whole, packed, run_bounds, run_numbers, running_count, unpacked, with_buckets, with_neighbours,
+)
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +130,13 @@ def test_rows_keep_the_buckets_of_an_earlier_step(seq):
     split = with_buckets(seq, ["k"], _bucket(), "b", most=100)
     again = with_buckets(split, ["k"], F.lit(None).cast("int"), "b")
     assert not keys_whole(again, "b") and again.where("b IS NOT NULL").count() == seq.where("k = 1").count()
+
+
+def test_packed_rows_keep_their_columns(spark):
+    rows = [("a", i, i % 3, None if i % 2 else f"x{i}") for i in range(20)]
+    wide = spark.createDataFrame(rows, "k string, t int, v int, note string")
+    scan = lambda d: run_numbers(d, ["k"], ["t"], F.lit(None).cast("int"), F.col("v"), "run")
+    got = unpacked(scan(packed(wide, ["k", "t", "v"])))
+    columns = ["k", "t", "v", "note", "run"]
+    assert sorted(got.select(*columns).collect(), key=lambda r: r["t"]) == sorted(scan(wide).select(*columns).collect(), key=lambda r: r["t"])
+    assert packed(wide, wide.columns).columns == unpacked(wide).columns == wide.columns
